@@ -28,11 +28,16 @@ RIDE_LINE_PATTERN = (rf"^({_INT}),(true|false),({_INT}),({_INT})?,"
 
 def float_text(x: Column) -> Column:
     """Shortest fixed-point decimal, with at least one fraction digit, that reads back
-    as the same FLOAT (``-73.999``, ``40.64368``, ``0.0``).  Null stays null."""
-    wide = x.cast("double")
+    as the same FLOAT (``-73.999``, ``40.64368``, ``0.0``).  Null stays null.
+
+    Candidates round the float's value half-to-even to 1, 2, ... fraction digits;
+    the first that parses back to the same float wins, which is the candidate
+    closest to the float among the shortest ones.
+    """
+    exact = x.cast("double").cast("decimal(38,18)")
     candidates = []
     for digits in range(1, _MAX_FRACTION_DIGITS + 1):
-        text = F.format_string(f"%.{digits}f", wide)
+        text = F.bround(exact, digits).cast(f"decimal(38,{digits})").cast("string")
         candidates.append(F.when(text.cast("float") == x, text))
     candidates.append(x.cast("string"))
     return F.when(x.isNotNull(), F.coalesce(*candidates))
