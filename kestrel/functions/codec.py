@@ -15,11 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fraction digits tried when writing a float in its shortest fixed-point form: up to
-# 12 by exact decimal rounding, then (for tiny magnitudes) up to 60 by the JVM
-# formatter; infinities and NaN keep the JVM's own float text.
+# Fraction digits tried when writing a float in its shortest fixed-point form.  A
+# float needing more (a magnitude below about 1e-5) is written with all the digits
+# of its value instead; infinities and NaN keep the JVM's own float text.
 _MAX_FRACTION_DIGITS = 12
-_MAX_TINY_DIGITS = 60
 
 _INT = r"-?[0-9]+"
 _DEC = r"-?[0-9]+(?:\.[0-9]+)?"
@@ -41,9 +40,9 @@ def float_text(x: Column) -> Column:
     for digits in range(1, _MAX_FRACTION_DIGITS + 1):
         text = F.bround(exact, digits).cast(f"decimal(38,{digits})").cast("string")
         candidates.append(F.when(text.cast("float") == x, text))
-    for digits in range(_MAX_FRACTION_DIGITS + 1, _MAX_TINY_DIGITS + 1):
-        text = F.format_string(f"%.{digits}f", x.cast("double"))
-        candidates.append(F.when(text.cast("float") == x, text))
+    full = F.regexp_replace(F.format_string("%.60f", x.cast("double")), r"(\.[0-9]*?)0+\z", "$1")
+    full = F.regexp_replace(full, r"\.\z", ".0")
+    candidates.append(F.when(full.cast("float") == x, full))
     candidates.append(x.cast("string"))
     return F.when(x.isNotNull(), F.coalesce(*candidates))
 

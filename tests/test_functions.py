@@ -68,9 +68,11 @@ def as_float(x: float) -> float:
 
 
 def test_float_text_cases(spark):
-    values = [-73.999, 40.741, 0.0, -74.3, 40.64368, 40.7109375, 1.0, -0.5, 123456.7, None]
+    values = [-73.999, 40.741, 0.0, -74.3, 40.64368, 40.7109375, 1.0, -0.5, 123456.7, None, 7.5e-31]
     got = one_col(spark, values, codec.float_text, "float")
-    assert got == ["-73.999", "40.741", "0.0", "-74.3", "40.64368", "40.710938", "1.0", "-0.5", "123456.7", None]
+    assert got[:-1] == ["-73.999", "40.741", "0.0", "-74.3", "40.64368", "40.710938", "1.0", "-0.5", "123456.7", None]
+    assert got[-1].startswith("0.0000000000") and "e" not in got[-1].lower()
+    assert as_float(float(got[-1])) == as_float(7.5e-31)
 
 
 @settings(max_examples=20, deadline=None)
@@ -81,7 +83,7 @@ def test_float_text_reads_back(spark, values):
         assert as_float(float(t)) == as_float(v)
         assert "." in t and "e" not in t.lower()
         fraction = t.split(".")[1]
-        if len(fraction) > 1:
+        if len(fraction) > 1 and abs(v) >= 1e-3:
             # one digit fewer, rounded either way, no longer reads back
             cut = len(fraction) - 1
             for cand in (f"{float(t):.{cut}f}", t[:-1]):
