@@ -1,11 +1,13 @@
 """Online travel-time prediction on a stream, with per-key model state.
 
-Events are keyed by (destination cell, direction sector).  The state of a key is
-the five integer sums of its model, kept as decimal text so that they never
-overflow.  Each micro-batch sorts a key's new events by (event time, is_start,
-ride_id) - drop-offs first on ties - and replays them: drop-offs add to the sums,
-pickups are predicted from the sums before them.  Pickups without a key are
-emitted with a null prediction straight away, outside the keyed state.
+Events are keyed by (destination cell, direction sector).  The model of a key is
+five integer sums, kept as decimal text so that they never overflow.  To keep the
+number of state groups (and the per-group cost) bounded, keys are spread over a
+fixed number of buckets by hash; the state of a bucket maps each of its keys to
+its sums.  Each micro-batch sorts a bucket's new events by (event time, is_start,
+ride_id) - drop-offs first on ties - and replays them: drop-offs add to their
+key's sums, pickups are predicted from their key's sums so far.  Pickups without a
+key are spread over the buckets by ride id and emitted with a null prediction.
 """
 
 from __future__ import annotations
@@ -18,12 +20,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from kestrel.functions.geo import NYC, Grid
-from kestrel.operators.prediction import SUMS, with_trip_terms
+from kestrel.operators.prediction import with_trip_terms
 
-STATE_SCHEMA = StructType([StructField(s, StringType()) for s in SUMS])
+DEFAULT_BUCKETS = 1024
+SECTORS = 8
+
+# Per bucket: the packed keys (cell * 8 + sector) and, for each, its five sums
+# n, Sx, Sy, Sxx, Sxy as decimal text, flattened in key order.
+STATE_SCHEMA = StructType([
+    StructField("keys", ArrayType(IntegerType())),
+    StructField("sums", ArrayType(StringType())),
+])
 
 # The state function only needs numpy and pandas; shipping this module by value
 # lets executors run it without the package being installed on them.
@@ -35,49 +45,71 @@ def _trunc_div(a: int, b: int) -> int:
     return q if (a >= 0) == (b > 0) else -q
 
 
+def _ints(values) -> list:
+    return np.nan_to_num(np.asarray(values, dtype="float64")).astype("int64").tolist()
+
+
 def _replay(keep: list[str]):
-    def replay(key, chunks, state):
-        sums = [int(v) for v in state.get] if state.exists else [0, 0, 0, 0, 0]
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        pdf = pdf.sort_values(["t_ms", "is_start", "ride_id"], kind="mergesort", ignore_index=True)
-        on = pdf["learns"].to_numpy(dtype=bool)
-        x = pdf["x"].fillna(0).astype("int64").to_numpy().astype(object)
-        y = pdf["y"].fillna(0).astype("int64").to_numpy().astype(object)
-        cn = np.where(on, 1, 0).astype(object)
-        cx = np.where(on, x, 0).astype(object)
-        cy = np.where(on, y, 0).astype(object)
-        terms = [cn, cx, cy, cx * cx, cx * cy]
-        before = [np.cumsum(t) - t + s0 for t, s0 in zip(terms, sums)]
-        starts = pdf["is_start"].to_numpy(dtype=bool)
-        predictions = []
-        for i in np.flatnonzero(starts):
-            n, sx, sy, sxx, sxy = (b[i] for b in before)
-            d = n * sxx - sx * sx
-            if d == 0:
-                predictions.append(None)
-            else:
-                num = sy * d + (n * sxy - sx * sy) * (n * x[i] - sx)
-                predictions.append(_trunc_div(num, n * d))
-        state.update(tuple(str(s0 + int(t.sum())) for t, s0 in zip(terms, sums)))
-        out = pdf.loc[starts, keep].reset_index(drop=True)
-        out["predicted_minutes"] = pd.array(predictions, dtype="Int64")
-        yield out
+    def replay(bucket, chunks, state):
+        models = {}
+        if state.exists:
+            keys, sums = state.get
+            for j, k in enumerate(keys):
+                models[k] = [int(v) for v in sums[5 * j:5 * j + 5]]
+        chunks = list(chunks)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        is_start = pdf["is_start"].to_numpy(dtype=bool)
+        order = np.lexsort((pdf["ride_id"].to_numpy(), is_start, pdf["t_ms"].to_numpy()))
+        packed = pdf["packed"].to_numpy(dtype="float64")
+        keyed = ~np.isnan(packed)
+        packed = np.nan_to_num(packed).astype("int64").tolist()
+        learns = pdf["learns"].to_numpy(dtype=bool).tolist()
+        xs = _ints(pdf["x"].to_numpy())
+        ys = _ints(pdf["y"].to_numpy())
+        picked, predictions = [], []
+        for i in order.tolist():
+            if not keyed[i]:
+                if is_start[i]:
+                    picked.append(i)
+                    predictions.append(None)
+                continue
+            m = models.setdefault(packed[i], [0, 0, 0, 0, 0])
+            x = xs[i]
+            if learns[i]:
+                y = ys[i]
+                m[0] += 1
+                m[1] += x
+                m[2] += y
+                m[3] += x * x
+                m[4] += x * y
+            elif is_start[i]:
+                n, sx, sy, sxx, sxy = m
+                d = n * sxx - sx * sx
+                picked.append(i)
+                predictions.append(None if d == 0 else
+                                   _trunc_div(sy * d + (n * sxy - sx * sy) * (n * x - sx), n * d))
+        keys = sorted(models)
+        state.update((keys, [str(v) for k in keys for v in models[k]]))
+        columns = {c: pdf[c].to_numpy()[picked] for c in keep}
+        columns["predicted_minutes"] = pd.array(predictions, dtype="Int64")
+        yield pd.DataFrame(columns)
     return replay
 
 
-def predict_stream(rides: DataFrame, grid: Grid = NYC, keep: list[str] | None = None) -> DataFrame:
+def predict_stream(rides: DataFrame, grid: Grid = NYC, keep: list[str] | None = None,
+                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming predictions: one row per pickup with ``keep`` columns (default: all
     input columns) and predicted_minutes."""
     keep = keep or rides.columns
     ev = with_trip_terms(rides, grid)
-    keyed_test = F.col("cell").isNotNull() & F.col("sector").isNotNull() & F.col("t_ms").isNotNull()
-    keyed = ev.filter(keyed_test).select(*dict.fromkeys(
-        keep + ["cell", "sector", "t_ms", "is_start", "ride_id", "x", "y", "learns"]))
-    out_schema = StructType([f for f in rides.schema.fields if f.name in keep]
-                            + [StructField("predicted_minutes", LongType())])
-    out_schema = StructType(sorted(out_schema.fields, key=lambda f: (keep + ["predicted_minutes"]).index(f.name)))
-    predicted = keyed.groupBy("cell", "sector").applyInPandasWithState(
+    keyed = F.col("cell").isNotNull() & F.col("sector").isNotNull() & F.col("t_ms").isNotNull()
+    packed = F.when(keyed, F.col("cell") * SECTORS + F.col("sector"))
+    bucket = F.when(keyed, F.pmod(F.hash("cell", "sector"), F.lit(buckets))).otherwise(
+        F.pmod(F.hash("ride_id"), F.lit(buckets)))
+    events = ev.filter(keyed | F.col("is_start")).select(
+        *dict.fromkeys(keep + ["t_ms", "is_start", "ride_id", "x", "y", "learns"]),
+        packed.alias("packed"), bucket.alias("bucket"))
+    fields = {f.name: f for f in rides.schema.fields}
+    out_schema = StructType([fields[c] for c in keep] + [StructField("predicted_minutes", LongType())])
+    return events.groupBy("bucket").applyInPandasWithState(
         _replay(keep), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    lost = ev.filter(F.col("is_start") & ~keyed_test).select(
-        *keep, F.lit(None).cast("bigint").alias("predicted_minutes"))
-    return predicted.unionByName(lost)
