@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import messages as msg
 from kestrel.operators import rides as ride_ops
+from kestrel.plans.rides import since_ms
 from kestrel.schemas import RIDE_EVENT
 from kestrel.session import fresh_dir, prepare
 from kestrel.sinks import topic as topic_sink
@@ -64,17 +65,22 @@ def publish_clean_rides(spark: SparkSession, data_dir: str, bootstrap_servers: s
 
 def popular_places_from_topic(spark: SparkSession, data_dir: str, source_topic: str = RIDES_TOPIC,
                               sink_topic: str = PLACES_TOPIC) -> DataFrame:
-    """Popular places from the ride topic, published as text to popularPlaces."""
+    """Popular places from the ride topic, published as text to popularPlaces.
+
+    The stream decodes messages, counts sliding windows and publishes each closed
+    window once.  At the end of a bounded replay the still-open windows are counted
+    from the decoded tail of the topic only."""
     topic_sink.check_topics(source_topic, sink_topic)
 
-    def transform(records: DataFrame, watermark: str | None) -> DataFrame:
-        rides = msg.decoded_rides(msg.parse_ride_messages(records))
+    def transform(df: DataFrame, watermark: str | None) -> DataFrame:
+        rides = msg.decoded_rides(msg.parse_ride_messages(df)) if "value" in df.columns else df
         places = ride_ops.popular_places(ride_ops.sliding_cell_counts(rides, watermark=watermark))
         return msg.place_messages(places, "window_end_ms")
 
     out = fresh_dir(spark, "popular_places_from_topic")
-    result = run_windowed(spark, _records(spark, data_dir), _records(spark, data_dir, streaming=False),
-                          transform, f"{out}/{sink_topic}", "window_end_ms", ride_ops.WATERMARK_DELAY)
+    decoded = msg.decoded_rides(msg.parse_ride_messages(_records(spark, data_dir, streaming=False)))
+    result = run_windowed(spark, _records(spark, data_dir), decoded, transform, f"{out}/{sink_topic}",
+                          "window_end_ms", ride_ops.WATERMARK_DELAY, since=since_ms)
     return result.select("value")
 
 
