@@ -16,6 +16,7 @@ key's sums; a pickup is predicted from the sums of the drop-offs before it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,6 @@ from kestrel.functions.geo import NYC, Grid
 
 SUMS = ["n", "sx", "sy", "sxx", "sxy"]
 _BIG = "decimal(38,0)"
-# Width of the time slices used to split each key's history for the running sums.
-DEFAULT_SLICE_MS = 3_600_000
 
 
 def with_trip_terms(events: DataFrame, grid: Grid = NYC) -> DataFrame:
@@ -80,40 +79,51 @@ def fit_travel_models(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
                        slope.alias("slope"), intercept.alias("intercept"))
 
 
-def predict_travel_time_batch(rides: DataFrame, grid: Grid = NYC, slice_ms: int = DEFAULT_SLICE_MS,
-                              keep: list[str] | None = None) -> DataFrame:
+def predict_travel_time_batch(rides: DataFrame, grid: Grid = NYC, partitions: int | None = None,
+                              keep: list[str] | None = None, cached: list | None = None) -> DataFrame:
     """Replays the online predictions over a stored history; one row per pickup.
 
     Returns the pickup's columns (all input columns, or ``keep``) plus
-    predicted_minutes.  The running sums are a two-level prefix sum, so a key that
-    holds a large share of all trips (an airport) is never one task:
-
-    1. each key's history is cut into time slices; the sums of every slice are
-       aggregated with map-side combining;
-    2. each slice gets the sums of all earlier slices of its key - a window over
-       the slice table, which has one row per key and slice;
-    3. inside a slice, a window ordered by (t_ms, is_start, ride_id) adds the
-       sums of earlier rows of the slice.
+    predicted_minutes.  The running sums are a distributed prefix sum, so a key
+    holding a large share of all trips (an airport) never lands in one task:
+
+    1. events are range-partitioned on (cell, sector, t_ms, is_start, ride_id), so
+       each partition holds a contiguous, similarly sized stretch of the replay
+       order and a busy key spreads over many partitions;
+    2. the sums of every (partition, key) are aggregated, and each gets the sums of
+       the same key in earlier partitions - a window over that small table;
+    3. inside a (partition, key) group, a window ordered by the replay order adds
+       the sums of earlier rows.
+
+    The range-partitioned events are persisted, so both uses see the same
+    partition numbers (a lost block is recomputed from the same range shuffle).
+    The persisted frame is appended to ``cached`` for the caller to release.
     """
     keep = keep or rides.columns
+    spark = rides.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ev = with_trip_terms(rides, grid)
     keyed_test = F.col("cell").isNotNull() & F.col("sector").isNotNull() & F.col("t_ms").isNotNull()
-    keyed = ev.filter(keyed_test).withColumn("slice", geo.int_div(F.col("t_ms"), slice_ms))
+    order = ["t_ms", "is_start", "ride_id"]
     lost = ev.filter(F.col("is_start") & ~keyed_test).select(
         *keep, F.lit(None).cast("bigint").alias("predicted_minutes"))
 
-    terms = keyed.select("cell", "sector", "slice", "t_ms", "is_start", "ride_id", "x", "learns", *_terms(),
-                         *[c for c in keep if c not in ("ride_id", "is_start")])
-    per_slice = terms.groupBy("cell", "sector", "slice").agg(*[F.sum(s).alias(s) for s in SUMS])
-    by_key = Window.partitionBy("cell", "sector").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select("cell", "sector", "slice",
-                               *[F.coalesce(F.sum(s).over(by_key), F.lit(0).cast(_BIG)).alias("o_" + s)
-                                 for s in SUMS])
-    in_slice = (Window.partitionBy("cell", "sector", "slice")
-                .orderBy("t_ms", "is_start", "ride_id").rowsBetween(Window.unboundedPreceding, -1))
-    running = terms.select("*", *[F.coalesce(F.sum(s).over(in_slice), F.lit(0).cast(_BIG)).alias("w_" + s)
-                                  for s in SUMS]).filter("is_start")
-    joined = running.join(offsets, ["cell", "sector", "slice"])
+    terms = ev.filter(keyed_test).select(
+        "cell", "sector", *order, "x", *_terms(), *[c for c in keep if c not in ("ride_id", "is_start")])
+    ranged = (terms.repartitionByRange(parts, "cell", "sector", *order)
+              .withColumn("part", F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    if cached is not None:
+        cached.append(ranged)
+    key = ["part", "cell", "sector"]
+    per_part = ranged.groupBy(*key).agg(*[F.sum(s).alias(s) for s in SUMS])
+    earlier = Window.partitionBy("cell", "sector").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(*key, *[F.coalesce(F.sum(s).over(earlier), F.lit(0).cast(_BIG)).alias("o_" + s)
+                                      for s in SUMS])
+    before = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    running = ranged.select("*", *[F.coalesce(F.sum(s).over(before), F.lit(0).cast(_BIG)).alias("w_" + s)
+                                   for s in SUMS]).filter("is_start")
+    joined = running.join(offsets, key)
     total = {s: F.col("o_" + s) + F.col("w_" + s) for s in SUMS}
     predicted = predict_from_sums(total["n"], total["sx"], total["sy"], total["sxx"], total["sxy"], F.col("x"))
     return joined.select(*keep, predicted.alias("predicted_minutes")).unionByName(lost)

@@ -31,10 +31,19 @@ def fit_travel_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.fit_travel_models(_rides(spark, data_dir))
 
 
+def _release(cached: list) -> None:
+    for df in cached:
+        df.unpersist()
+
+
 def predict_travel_time_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay online predictions over the stored history; written as a table."""
-    predictions = ops.predict_travel_time_batch(_rides(spark, data_dir).select(*RIDE_COLUMNS))
-    return write_table(predictions, fresh_dir(spark, "predict_travel_time_batch"))
+    cached: list = []
+    predictions = ops.predict_travel_time_batch(_rides(spark, data_dir).select(*RIDE_COLUMNS), cached=cached)
+    try:
+        return write_table(predictions, fresh_dir(spark, "predict_travel_time_batch"))
+    finally:
+        _release(cached)
 
 
 def predict_to(spark: SparkSession, source: str, out: str, grid: Grid = NYC,
@@ -72,12 +81,21 @@ def predict_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_predictions(spark: SparkSession, data_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
     """Publish every pickup's prediction as a text message to predictionTime."""
     folder = fresh_dir(spark, "publish_predictions")
-    predictions = ops.predict_travel_time_batch(_rides(spark, data_dir).select(*RIDE_COLUMNS))
-    topic_sink.publish(msg.prediction_messages(predictions), PREDICTIONS_TOPIC, bootstrap_servers, folder)
+    cached: list = []
+    predictions = ops.predict_travel_time_batch(_rides(spark, data_dir).select(*RIDE_COLUMNS), cached=cached)
+    try:
+        topic_sink.publish(msg.prediction_messages(predictions), PREDICTIONS_TOPIC, bootstrap_servers, folder)
+    finally:
+        _release(cached)
     return spark.read.parquet(topic_sink.topic_folder(folder, PREDICTIONS_TOPIC))
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and mean absolute error of the online predictions per destination cell."""
     rides = _rides(spark, data_dir).select(*RIDE_COLUMNS)
-    return ops.prediction_accuracy(ops.predict_travel_time_batch(rides), rides)
+    cached: list = []
+    accuracy = ops.prediction_accuracy(ops.predict_travel_time_batch(rides, cached=cached), rides)
+    try:
+        return write_table(accuracy, fresh_dir(spark, "prediction_accuracy"))
+    finally:
+        _release(cached)

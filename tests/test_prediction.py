@@ -49,9 +49,9 @@ def test_batch_replay_matches_brute_force(spark):
     rides = read_table(spark, data_dir("sf0.01"), "ride_events").select(*RIDE_COLUMNS)
     terms = ops.with_trip_terms(rides).filter("cell is not null and sector is not null and t_ms is not null")
     want = brute_force(terms.collect())
-    # small slices force many slices per key, exercising the two-level running sums
+    # many range partitions split busy keys, exercising the offsets between partitions
     got = defaultdict(list)
-    for r in ops.predict_travel_time_batch(rides, slice_ms=120_000).collect():
+    for r in ops.predict_travel_time_batch(rides, partitions=97).collect():
         got[r["ride_id"]].append(r["predicted_minutes"])
     keyed = {k: sorted(v, key=lambda p: (p is None, p)) for k, v in got.items() if k in want}
     assert keyed == {k: sorted(v, key=lambda p: (p is None, p)) for k, v in want.items()}
