@@ -38,8 +38,8 @@ def float_text(x: Column) -> Column:
     exact = x.cast("double").cast("decimal(38,18)")
     candidates = []
     for digits in range(1, _MAX_FRACTION_DIGITS + 1):
-        text = F.bround(exact, digits).cast(f"decimal(38,{digits})").cast("string")
-        candidates.append(F.when(text.cast("float") == x, text))
+        rounded = F.bround(exact, digits).cast(f"decimal(38,{digits})")
+        candidates.append(F.when(rounded.cast("float") == x, rounded.cast("string")))
     full = F.regexp_replace(F.format_string("%.60f", x.cast("double")), r"(\.[0-9]*?)0+\z", "$1")
     full = F.regexp_replace(full, r"\.\z", ".0")
     candidates.append(F.when(full.cast("float") == x, full))

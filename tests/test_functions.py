@@ -75,8 +75,8 @@ def test_float_text_cases(spark):
     assert as_float(float(got[-1])) == as_float(7.5e-31)
 
 
-@settings(max_examples=20, deadline=None)
-@given(st.lists(st.floats(min_value=-180, max_value=180, width=32), min_size=1, max_size=20))
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.floats(min_value=-180, max_value=180, width=32), min_size=1, max_size=60))
 def test_float_text_reads_back(spark, values):
     texts = one_col(spark, values, codec.float_text, "float")
     for v, t in zip(values, texts):
