@@ -7,25 +7,17 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import codec
 from kestrel.schemas import RIDE_MESSAGE_COLUMNS
+from kestrel.sources.rides import parse_ride_lines
 
 
 def parse_ride_messages(records: DataFrame) -> DataFrame:
-    """partition, offset, value, ``valid`` and the eight decoded ride columns.
+    """partition, offset, value, the eight decoded ride columns and ``valid``.
 
     A message is valid when its value is UTF-8 text of exactly eight fields in the
     ride layout and every number fits its type.
     """
     with_text = records.select("partition", "offset", "value", codec.utf8_text(F.col("value")).alias("_text"))
-    text = F.col("_text")
-    fields = codec.ride_fields(text)
-    shaped = F.coalesce(text.rlike(codec.RIDE_LINE_PATTERN), F.lit(False))
-    parsed = with_text.select("partition", "offset", "value", "_text", shaped.alias("_shaped"),
-                              *[fields[c].alias(c) for c in RIDE_MESSAGE_COLUMNS])
-    fits = (F.col("ride_id").isNotNull() & F.col("start_time").isNotNull()
-            & F.col("start_lon").isNotNull() & F.col("start_lat").isNotNull())
-    end_fits = F.col("end_time").isNotNull() | (F.regexp_extract(text, codec.RIDE_LINE_PATTERN, 4) == "")
-    valid = F.col("_shaped") & fits & end_fits
-    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_shaped", "_text")
+    return parse_ride_lines(with_text, "_text", keep=["partition", "offset", "value"])
 
 
 def decoded_rides(parsed: DataFrame) -> DataFrame:
