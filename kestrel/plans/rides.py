@@ -12,7 +12,6 @@ from kestrel.operators import rides as ops
 from kestrel.schemas import RIDE_COLUMNS, RIDE_EVENT
 from kestrel.session import fresh_dir, prepare
 from kestrel.sinks import topic as topic_sink
-from kestrel.sinks.tables import write_table
 from kestrel.sources.files import stream_parquet
 from kestrel.sources.tables import read_table, table_path
 from kestrel.sources.topic import PLACES_TOPIC

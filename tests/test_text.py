@@ -6,6 +6,7 @@ from conftest import data_dir
 
 from kestrel.operators import text as ops
 from kestrel.plans import text as plans
+from kestrel.plans.streams import sliding_word_count
 
 
 def lines(spark, texts):
@@ -40,14 +41,9 @@ def test_heavy_hitters_and_distinct_estimate_against_exact(spark):
 
 def test_sliding_word_windows_sum_to_three_times_the_count(spark):
     where = data_dir("sf0.001")
-    windows = plans_streams_sliding(spark, where)
+    windows = sliding_word_count(spark, where).collect()
     exact = Counter({r["word"]: r["n"] for r in plans.word_count(spark, where).collect()})
     totals = Counter()
     for r in windows:
         totals[r["word"]] += r["n"]
     assert totals == Counter({w: 3 * n for w, n in exact.items()})
-
-
-def plans_streams_sliding(spark, where):
-    from kestrel.plans.streams import sliding_word_count
-    return sliding_word_count(spark, where).collect()
