@@ -47,16 +47,18 @@ def predict_travel_time_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_to(spark: SparkSession, source: str, out: str, grid: Grid = NYC,
-               bootstrap_servers: str | None = None, trigger: dict | None = None) -> DataFrame:
+               bootstrap_servers: str | None = None, trigger: dict | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ride files at ``source`` through the online models.
 
-    Each micro-batch writes its predictions to ``out/predictions/batch=<id>``
+    ``max_files_per_trigger`` bounds a micro-batch when a backlog is replayed, and
+    with it the rows one state group handles at once.  Each micro-batch writes its predictions to ``out/predictions/batch=<id>``
     (overwritten on a retry of the same batch, so exactly-once) and publishes them
     to the predictionTime topic (at-least-once).  Model sums and the input position
     live in ``out/_checkpoint``; a restart resumes with both.
     """
     prepare(spark)
-    rides = stream_parquet(spark, source, RIDE_EVENT)
+    rides = stream_parquet(spark, source, RIDE_EVENT, max_files_per_trigger)
     predictions = predict_stream(rides, grid)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

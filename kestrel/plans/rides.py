@@ -41,13 +41,14 @@ def since_ms(rides: DataFrame, mark_ms: int, size_ms: int = _SIZE_MS) -> DataFra
 
 # -- streams ---------------------------------------------------------------------
 
-def ingest_rides_to(spark: SparkSession, source: str, out: str, trigger: dict | None = None) -> DataFrame:
+def ingest_rides_to(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Append ride files arriving at ``source`` to the table at ``out/rides``.
 
     The file sink and the checkpoint (``out/_checkpoint``) make the copy
     exactly-once across stops and restarts."""
     prepare(spark)
-    stream = stream_parquet(spark, source, RIDE_EVENT)
+    stream = stream_parquet(spark, source, RIDE_EVENT, max_files_per_trigger)
     finish(start(stream, f"{out}/_checkpoint", f"{out}/rides", trigger=trigger))
     return spark.read.parquet(f"{out}/rides")
 
@@ -58,10 +59,10 @@ def ingest_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleanse_rides_to(spark: SparkSession, source: str, out: str, grid: Grid = NYC,
-                     trigger: dict | None = None) -> DataFrame:
+                     trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ride files at ``source`` through the area filter into ``out/rides``."""
     prepare(spark)
-    stream = ops.cleanse_rides(stream_parquet(spark, source, RIDE_EVENT), grid)
+    stream = ops.cleanse_rides(stream_parquet(spark, source, RIDE_EVENT, max_files_per_trigger), grid)
     finish(start(stream, f"{out}/_checkpoint", f"{out}/rides", trigger=trigger))
     return spark.read.parquet(f"{out}/rides")
 

@@ -18,14 +18,15 @@ from kestrel.streaming.windows import run_windowed
 LINE_WATERMARK = "15 seconds"
 
 
-def running_word_totals(spark: SparkSession, source: str, out: str, trigger: dict | None = None) -> DataFrame:
+def running_word_totals(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep running word totals over the line files at ``source``.
 
     Each micro-batch upserts the changed words' new totals (``out/totals``); the
     counts per word live in the checkpointed state store (``out/_checkpoint``), so a
     restart continues without loss or double counting."""
     prepare(spark)
-    lines = stream_parquet(spark, source, TEXT_LINE)
+    lines = stream_parquet(spark, source, TEXT_LINE, max_files_per_trigger)
     totals = text_ops.word_count(lines)
     finish(start(totals, f"{out}/_checkpoint", output_mode="update",
                  foreach_batch=changes_writer(f"{out}/totals"), trigger=trigger))
@@ -38,11 +39,11 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_monthly_mail_counts(spark: SparkSession, source: str, out: str,
-                                trigger: dict | None = None) -> DataFrame:
+                                trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep mail counts per month and raw sender over the mail files at ``source``;
     an invalid send time stops the query."""
     prepare(spark)
-    mails = stream_parquet(spark, source, MAIL)
+    mails = stream_parquet(spark, source, MAIL, max_files_per_trigger)
     counts = mail_ops.monthly_mail_counts(mails)
     finish(start(counts, f"{out}/_checkpoint", output_mode="update",
                  foreach_batch=changes_writer(f"{out}/counts"), trigger=trigger))

@@ -58,7 +58,7 @@ def test_cleanse_stream_equals_batch(spark, scratch):
 def test_word_totals_survive_restarts(spark, scratch):
     lines = read_table(spark, data_dir("sf0.001"), "text_lines")
     out = os.path.join(scratch, "out")
-    got = staged(spark, lines, scratch, lambda src: running_word_totals(spark, src, out))
+    got = staged(spark, lines, scratch, lambda src: running_word_totals(spark, src, out, max_files_per_trigger=1))
     assert multiset(got) == multiset(text_ops.word_count(lines))
 
 
