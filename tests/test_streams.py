@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from kestrel.operators import mail as mail_ops
 from kestrel.operators import rides as ride_ops
 from kestrel.operators import text as text_ops
-from kestrel.plans.rides import cleanse_rides_to, ingest_rides_to, merge_ride_events
+from kestrel.plans.rides import cleanse_rides_to, ingest_rides_to, merge_ride_events, since_ms
 from kestrel.plans.streams import running_monthly_mail_counts, running_word_totals
+from kestrel.schemas import RIDE_EVENT
+from kestrel.sources.files import stream_parquet
 from kestrel.sources.tables import read_table
+from kestrel.streaming.windows import run_windowed
 
 
 def split_into_files(df, folder, parts=3):
@@ -79,3 +82,25 @@ def test_merge_is_idempotent(spark, scratch):
     keys = rides.select("ride_id", "is_start").distinct().count()
     assert table.count() == keys
     assert multiset(table) == multiset(rides.distinct())
+
+
+def test_windowed_stream_with_drain_equals_batch(spark, scratch):
+    rides = read_table(spark, data_dir("sf0.001"), "ride_events")
+    event_time = F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
+    # three files in event-time order, one micro-batch each
+    source = os.path.join(scratch, "source")
+    bounds = rides.select(F.percentile_approx(F.unix_millis(event_time), [0.33, 0.66])).first()[0]
+    t = F.unix_millis(event_time)
+    parts = [t < bounds[0], (t >= bounds[0]) & (t < bounds[1]), (t >= bounds[1]) | t.isNull()]
+    for i, cond in enumerate(parts):
+        rides.filter(cond).coalesce(1).write.parquet(f"{source}/part-{i}")
+
+    def transform(df, watermark):
+        return ride_ops.sliding_cell_counts(df, watermark=watermark)
+
+    stream = stream_parquet(spark, f"{source}/*", RIDE_EVENT, max_files_per_trigger=1)
+    got = run_windowed(spark, stream, rides, transform, os.path.join(scratch, "out"), "window_end_ms",
+                       ride_ops.WATERMARK_DELAY, since=since_ms)
+    closed = spark.read.parquet(os.path.join(scratch, "out", "closed")).count()
+    assert 0 < closed < got.count()
+    assert multiset(got) == multiset(ride_ops.sliding_cell_counts(rides))
