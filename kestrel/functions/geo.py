@@ -94,8 +94,9 @@ def distance_km(dx: Column, dy: Column) -> Column:
 
 
 def distance_m(dx: Column, dy: Column) -> Column:
-    """Straight-line distance in whole metres, halves rounded away from zero."""
-    return F.round(distance_km(dx, dy) * F.lit(1000.0)).cast("bigint")
+    """Straight-line distance in whole metres, halves rounded away from zero; null
+    when absurd coordinates put it beyond the bigint range."""
+    return F.round(distance_km(dx, dy) * F.lit(1000.0)).try_cast("bigint")
 
 
 def direction(dx: Column, dy: Column) -> Column:

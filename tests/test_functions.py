@@ -110,3 +110,11 @@ def test_trip_minutes_truncate_toward_zero(spark):
     df = spark.createDataFrame([(59_999,), (60_000,), (-90_000,), (3_600_000,)], "ms long").select(
         F.timestamp_millis(F.lit(0)).alias("s"), F.timestamp_millis(F.col("ms")).alias("e"))
     assert [r[0] for r in df.select(geo.trip_minutes(F.col("s"), F.col("e"))).collect()] == [0, 1, -1, 60]
+
+
+def test_absurd_coordinates_give_null_distance(spark):
+    df = spark.createDataFrame([(3.0e38, 40.5, -73.9, 40.6), (-73.95, 40.5, -73.9, 40.6)],
+                               "a float, b float, c float, d float")
+    dx, dy = geo.trip_dx_dy(F.col("a"), F.col("b"), F.col("c"), F.col("d"))
+    got = [r[0] for r in df.select(geo.distance_m(dx, dy)).collect()]
+    assert got[0] is None and 4000 < got[1] < 12000
