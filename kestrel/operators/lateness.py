@@ -21,6 +21,14 @@ from kestrel.schemas import RIDE_COLUMNS
 CHUNK_ROWS = 1_000_000
 
 
+def windows_closed(t_ms, mark_ms, slide_ms: int, per_event: int):
+    """How many of the sliding windows holding event time ``t_ms`` end at or before
+    ``mark_ms`` (0 when there is no watermark yet)."""
+    base = geo.int_div(t_ms, slide_ms) * F.lit(slide_ms)
+    closed = F.least(F.greatest(F.floor((mark_ms - base) / F.lit(slide_ms)), F.lit(0)), F.lit(per_event))
+    return F.coalesce(closed, F.lit(0)).cast("int")
+
+
 def late_events(events: DataFrame, delay_ms: int = 15_000, size_ms: int = 900_000,
                 slide_ms: int = 300_000, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Ride events with at least one window already closed on arrival.
@@ -40,10 +48,9 @@ def late_events(events: DataFrame, delay_ms: int = 15_000, size_ms: int = 900_00
         Window.unboundedPreceding, -1)
     seen = ev.withColumn("seen_in", F.max("t").over(in_chunk)).join(prefix, ["arrival_file", "chunk"])
     mark = F.greatest("seen_before", "seen_in") - F.lit(delay_ms)
-    base = geo.int_div(F.col("t"), slide_ms) * F.lit(slide_ms)
-    closed = F.least(F.greatest(F.floor((mark - base) / F.lit(slide_ms)), F.lit(0)), F.lit(per_event))
+    closed = windows_closed(F.col("t"), mark, slide_ms, per_event)
     out = seen.filter(F.col("t").isNotNull()).select(
         *RIDE_COLUMNS, "arrival_file", "arrival_row", "event_time",
-        F.timestamp_millis(mark).alias("watermark"), F.coalesce(closed, F.lit(0)).cast("int").alias("windows_closed"))
+        F.timestamp_millis(mark).alias("watermark"), closed.alias("windows_closed"))
     return out.filter(F.col("windows_closed") > 0).withColumn(
         "dropped", F.col("windows_closed") == F.lit(per_event))

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import os
 
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from kestrel.operators import lateness
 from kestrel.plans.catalog import JOBS
 from kestrel.schemas import RIDE_COLUMNS
 from kestrel.sources.tables import read_table
+from kestrel.streaming.late import late_side_output
 
 
 def test_late_events_match_brute_force(spark):
@@ -60,3 +62,32 @@ def test_scans_are_pruned_and_filtered(spark):
     plan = plan_text(JOBS["trip_features"](spark, data_dir("sf0.001")))
     assert "passenger_cnt" not in plan and "taxi_id" not in plan
     assert "PushedFilters: [IsNotNull(is_start), Not(EqualTo(is_start,true)), IsNotNull(end_time)" in plan
+
+
+def test_streaming_side_output_matches_micro_batch_watermarks(spark, scratch):
+    rides = read_table(spark, data_dir("sf0.001"), "ride_events")
+    source = os.path.join(scratch, "source")
+    tagged = rides.withColumn("_p", F.abs(F.hash("ride_id", "is_start")) % 3)
+    batches = []
+    for p in range(3):
+        part = tagged.filter(F.col("_p") == p).drop("_p")
+        part.coalesce(1).write.parquet(f"{source}/part-{p}")
+        batches.append(part.select("ride_id", "is_start", F.unix_millis(
+            F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))).alias("t")).collect())
+    got = late_side_output(spark, f"{source}/*", os.path.join(scratch, "out"), max_files_per_trigger=1)
+    got_rows = sorted((r["ride_id"], r["is_start"], r["windows_closed"]) for r in got.collect())
+    want, seen = [], None
+    for rows in batches:
+        if seen is not None:
+            mark = seen - 15_000
+            for r in rows:
+                if r["t"] is None:
+                    continue
+                base = r["t"] // 300_000 * 300_000
+                closed = sum(1 for k in (1, 2, 3) if base + k * 300_000 <= mark)
+                if closed:
+                    want.append((r["ride_id"], r["is_start"], closed))
+        ts = [r["t"] for r in rows if r["t"] is not None]
+        if ts:
+            seen = max(ts) if seen is None else max(seen, max(ts))
+    assert got_rows == sorted(want) and len(want) > 0
