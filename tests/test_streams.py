@@ -2,7 +2,9 @@
 
 import os
 
+import pytest
 from conftest import data_dir
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kestrel.operators import mail as mail_ops
@@ -10,7 +12,7 @@ from kestrel.operators import rides as ride_ops
 from kestrel.operators import text as text_ops
 from kestrel.plans.rides import cleanse_rides_to, ingest_rides_to, merge_ride_events, since_ms
 from kestrel.plans.streams import running_monthly_mail_counts, running_word_totals
-from kestrel.schemas import RIDE_EVENT
+from kestrel.schemas import MAIL, RIDE_EVENT
 from kestrel.sources.files import stream_parquet
 from kestrel.sources.tables import read_table
 from kestrel.streaming.windows import run_windowed
@@ -104,3 +106,13 @@ def test_windowed_stream_with_drain_equals_batch(spark, scratch):
     closed = spark.read.parquet(os.path.join(scratch, "out", "closed")).count()
     assert 0 < closed < got.count()
     assert multiset(got) == multiset(ride_ops.sliding_cell_counts(rides))
+
+
+def test_invalid_send_time_stops_the_mail_stream(spark, scratch):
+    source = os.path.join(scratch, "mails")
+    # made-up mails: the second one names 30 February
+    rows = [("<1>", "2015-01-02-03:04:05", "A <a@x>", "s", "b", "null"),
+            ("<2>", "2015-02-30-10:00:00", "A <a@x>", "s", "b", "null")]
+    spark.createDataFrame(rows, MAIL).write.parquet(f"{source}/part-0")
+    with pytest.raises(PySparkException):
+        running_monthly_mail_counts(spark, f"{source}/*", os.path.join(scratch, "out"))
