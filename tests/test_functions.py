@@ -22,7 +22,7 @@ def test_sender_address_cases(spark):
     cases = {
         "A <a@x>": "a@x", "A <a@x": "a@x", "<x> <b@y>": "b@y", "<a>b>": "a>b",
         "a@x": "", "A <": "", "<>": "", "a>b": "", "": "", "A <a@x> ": "a@x",
-        "J <JIRA@apache.org>": "JIRA@apache.org", "multi\nline <m@x>\n": "m@x",
+        "Bot <ISSUES-BOT@tracker.example.org>": "ISSUES-BOT@tracker.example.org", "multi\nline <m@x>\n": "m@x",
         None: None,
     }
     got = one_col(spark, list(cases), sender_address)
