@@ -13,6 +13,7 @@ from kestrel.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and show (and optionally write) its result."""
     parser = argparse.ArgumentParser(prog="kestrel")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir")

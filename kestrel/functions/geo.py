@@ -90,6 +90,7 @@ def trip_dx_dy(start_lon: Column, start_lat: Column, end_lon: Column, end_lat: C
 
 
 def distance_km(dx: Column, dy: Column) -> Column:
+    """Straight-line distance in km from the east and north displacements."""
     return F.sqrt(dx * dx + dy * dy)
 
 

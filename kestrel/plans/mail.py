@@ -35,6 +35,7 @@ def top_sender_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sender_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """sender, address, is_bot for every distinct raw sender string."""
     return ops.sender_addresses(_mails(spark, data_dir))
 
 
@@ -45,38 +46,47 @@ def mails_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """message_id, sent_at, month of every mail; an invalid send time fails the job."""
     return ops.mail_months(_mails(spark, data_dir))
 
 
 def reply_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """reply_id, parent_id, replier, author for every reply matched to its parent."""
     return ops.reply_pairs(_mails(spark, data_dir))
 
 
 def monthly_address_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """month, sender address, n with bots removed."""
     return ops.monthly_address_counts(_mails(spark, data_dir))
 
 
 def monthly_max_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """month, max_count: the most mails one non-bot address sent that month."""
     return ops.monthly_max_counts(_mails(spark, data_dir))
 
 
 def monthly_reply_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """month of the reply, replier, author, n."""
     return ops.monthly_reply_graph(_mails(spark, data_dir))
 
 
 def reply_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """address, replies_sent, replies_received over the reply graph."""
     return ops.reply_degrees(_mails(spark, data_dir))
 
 
 def duplicate_message_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """message_id, copies, versions for ids found on more than one row."""
     return ops.duplicate_message_ids(_mails(spark, data_dir))
 
 
 def orphan_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """message_id, sender, reply_to of mails whose parent is not in the archive."""
     return ops.orphan_replies(_mails(spark, data_dir))
 
 
 def approx_distinct_senders_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """month, distinct_senders: a HyperLogLog++ estimate of distinct addresses."""
     return ops.approx_distinct_senders_per_month(_mails(spark, data_dir))
 
 

@@ -113,26 +113,32 @@ def publish_popular_places(spark: SparkSession, data_dir: str, bootstrap_servers
 
 
 def rides_outside_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events cleansing drops, flagged with bad_start and bad_end."""
     return ops.rides_outside_area(_rides(spark, data_dir))
 
 
 def ride_event_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ride_id, is_start, event_time, event_cell, dest_cell and the event cell's centre."""
     return ops.ride_event_cells(_rides(spark, data_dir))
 
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ride_id, direction, sector, distance_km, distance_m, minutes of finished trips."""
     return ops.trip_features(_rides(spark, data_dir))
 
 
 def approx_trip_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """cell, trips, p50, p90 of trip minutes per destination cell."""
     return ops.approx_trip_minutes_quantiles(_rides(spark, data_dir))
 
 
 def duplicate_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ride_id, is_start, copies for events delivered more than once."""
     return ops.duplicate_ride_events(_rides(spark, data_dir))
 
 
 def unmatched_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ride_id, has_start, has_end for rides with only one kind of event."""
     return ops.unmatched_ride_events(_rides(spark, data_dir))
 
 

@@ -20,6 +20,7 @@ def _messages(df: DataFrame) -> DataFrame:
 
 
 def topic_folder(folder: str, topic: str) -> str:
+    """The Parquet folder standing in for ``topic`` below ``folder``."""
     return f"{folder.rstrip('/')}/{topic}"
 
 
