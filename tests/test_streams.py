@@ -15,6 +15,7 @@ from kestrel.plans.streams import running_monthly_mail_counts, running_word_tota
 from kestrel.schemas import MAIL, RIDE_EVENT
 from kestrel.sources.files import stream_parquet
 from kestrel.sources.tables import read_table
+from kestrel.streaming.changelog import compact, current_totals
 from kestrel.streaming.windows import run_windowed
 
 
@@ -116,3 +117,19 @@ def test_invalid_send_time_stops_the_mail_stream(spark, scratch):
     spark.createDataFrame(rows, MAIL).write.parquet(f"{source}/part-0")
     with pytest.raises(PySparkException):
         running_monthly_mail_counts(spark, f"{source}/*", os.path.join(scratch, "out"))
+
+
+def test_change_log_compaction(spark, scratch):
+    lines = read_table(spark, data_dir("sf0.001"), "text_lines")
+    parts = split_into_files(lines, os.path.join(scratch, "staging"))
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    os.makedirs(source)
+    for i, path in enumerate(parts[:2]):
+        os.rename(path, f"{source}/part-{i}")
+    running_word_totals(spark, f"{source}/*", out, max_files_per_trigger=1)
+    snapshot = os.path.join(scratch, "snapshot")
+    compact(spark, f"{out}/totals", snapshot, ["word"], ["n"])
+    os.rename(parts[2], f"{source}/part-2")
+    running_word_totals(spark, f"{source}/*", out, max_files_per_trigger=1)
+    got = current_totals(spark, f"{out}/totals", ["word"], ["n"], snapshot)
+    assert multiset(got) == multiset(text_ops.word_count(lines))
