@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 # float needing more (a magnitude below about 1e-5) is written with all the digits
 # of its value instead; infinities and NaN keep the JVM's own float text.
 _MAX_FRACTION_DIGITS = 12
+# Fraction digits decided in double arithmetic for ordinary magnitudes (see float_text).
+_FAST_DIGITS = 7
 
 _INT = r"-?[0-9]+"
 _DEC = r"-?[0-9]+(?:\.[0-9]+)?"
@@ -27,14 +29,7 @@ RIDE_LINE_PATTERN = (rf"^({_INT}),(true|false),({_INT}),({_INT})?,"
                      rf"({_DEC}),({_DEC}),({_DEC})?,({_DEC})?\z")
 
 
-def float_text(x: Column) -> Column:
-    """Shortest fixed-point decimal, with at least one fraction digit, that reads back
-    as the same FLOAT (``-73.999``, ``40.64368``, ``0.0``).  Null stays null.
-
-    Candidates round the float's value half-to-even to 1, 2, ... fraction digits;
-    the first that parses back to the same float wins, which is the candidate
-    closest to the float among the shortest ones.
-    """
+def _decimal_search(x: Column) -> Column:
     exact = x.cast("double").cast("decimal(38,18)")
     candidates = []
     for digits in range(1, _MAX_FRACTION_DIGITS + 1):
@@ -44,7 +39,30 @@ def float_text(x: Column) -> Column:
     full = F.regexp_replace(full, r"\.\z", ".0")
     candidates.append(F.when(full.cast("float") == x, full))
     candidates.append(x.cast("string"))
-    return F.when(x.isNotNull(), F.coalesce(*candidates))
+    return F.coalesce(*candidates)
+
+
+def float_text(x: Column) -> Column:
+    """Shortest fixed-point decimal, with at least one fraction digit, that reads back
+    as the same FLOAT (``-73.999``, ``40.64368``, ``0.0``).  Null stays null.
+
+    The answer is the float's value rounded half-to-even to the fewest fraction
+    digits that still read back as the float.  For magnitudes in [1e-3, 1e6) and up
+    to 7 digits this is decided in double arithmetic, which is exact there: a
+    float has at most 24 significant bits, so x * 10^d (d <= 7) is far enough from
+    any half-integer it is not equal to for its double rounding not to matter.
+    Other values use the same search on exact decimals.
+    """
+    wide = x.cast("double")
+    size = F.abs(wide)
+    ordinary = (size >= F.lit(1e-3)) & (size < F.lit(1e6))
+    quick = []
+    for digits in range(1, _FAST_DIGITS + 1):
+        scale = float(10 ** digits)
+        value = F.rint(wide * F.lit(scale)) / F.lit(scale)
+        quick.append(F.when(value.cast("float") == x, F.format_string(f"%.{digits}f", value)))
+    zero = F.when(wide == F.lit(0.0), F.lit("0.0"))
+    return F.when(x.isNotNull(), F.coalesce(zero, F.when(ordinary, F.coalesce(*quick)), _decimal_search(x)))
 
 
 def _opt(c: Column) -> Column:
