@@ -38,12 +38,6 @@ def test_late_events_match_brute_force(spark):
     assert got == want and len(want) > 0
 
 
-BATCH_JOBS = ["word_count", "top_words", "heavy_hitter_words", "monthly_mail_counts", "reply_graph",
-              "top_sender_per_month", "monthly_reply_graph", "reply_degrees", "orphan_replies",
-              "ride_event_cells", "trip_features", "approx_trip_minutes_quantiles", "fit_travel_models",
-              "prediction_accuracy", "late_ride_events", "unmatched_ride_events", "popular_place_records"]
-
-
 def plan_text(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -51,8 +45,10 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-def test_batch_plans_stay_in_the_jvm(spark):
-    for name in BATCH_JOBS:
+def test_job_plans_stay_in_the_jvm(spark):
+    # streaming jobs return their written tables; every other plan is built from
+    # built-in expressions only
+    for name in sorted(JOBS):
         plan = plan_text(JOBS[name](spark, data_dir("sf0.001")))
         assert "CartesianProduct" not in plan, name
         assert "EvalPython" not in plan and "InPandas" not in plan, name
