@@ -40,13 +40,62 @@ STATE_SCHEMA = StructType([
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _trunc_div(a: int, b: int) -> int:
-    q = abs(a) // abs(b)
-    return q if (a >= 0) == (b > 0) else -q
-
-
-def _ints(values) -> list:
-    return np.nan_to_num(np.asarray(values, dtype="float64")).astype("int64").tolist()
+def _ints(values) -> np.ndarray:
+    """Exact Python integers (as an object array); nulls become 0."""
+    values = np.asarray(values)
+    if values.dtype.kind not in "iu":
+        values = np.nan_to_num(values.astype("float64")).astype("int64")
+    return values.astype(object)
+
+
+def replay_batch(models: dict, packed, is_start, t_ms, ride_id, learns, x, y, has_x=None):
+    """Replay one bucket's new events against its models, in place.
+
+    ``models`` maps a packed key to its five sums (Python ints) and is updated.  The
+    other arguments are equal-length arrays (``packed`` NaN for events without a key;
+    ``has_x`` false where the distance is unknown, default all known).
+    Returns (row positions of the pickups, their predictions with None for none).
+    """
+    packed = np.asarray(packed, dtype="float64")
+    is_start = np.asarray(is_start, dtype=bool)
+    keyed = ~np.isnan(packed)
+    lost = np.flatnonzero(~keyed & is_start)
+    rows = np.flatnonzero(keyed)
+    if rows.size == 0:
+        return lost.tolist(), [None] * lost.size
+    keys = packed[rows].astype("int64")
+    order = rows[np.lexsort((np.asarray(ride_id)[rows], is_start[rows], np.asarray(t_ms)[rows], keys))]
+    keys = packed[order].astype("int64")
+    learn = np.asarray(learns, dtype=bool)[order]
+    xs = _ints(np.asarray(x)[order])
+    ys = _ints(np.asarray(y)[order])
+    on = learn.astype("int64").astype(object)
+    terms = [on, on * xs, on * ys, on * xs * xs, on * xs * ys]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    lengths = np.diff(np.r_[first, keys.size])
+    zero = [0, 0, 0, 0, 0]
+    start_sums = [models.get(int(k), zero) for k in keys[first]]
+    before = []
+    for j, term in enumerate(terms):
+        running = np.cumsum(term) - term
+        offset = np.array([start_sums[g][j] for g in range(first.size)], dtype=object) - running[first]
+        before.append(running + np.repeat(offset, lengths))
+    for g, k in enumerate(keys[first]):
+        end = first[g] + lengths[g] - 1
+        models[int(k)] = [int(before[j][end] + terms[j][end]) for j in range(5)]
+    picks = np.flatnonzero(is_start[order])
+    n, sx, sy, sxx, sxy = (b[picks] for b in before)
+    d = n * sxx - sx * sx
+    num = sy * d + (n * sxy - sx * sy) * (n * xs[picks] - sx)
+    den = n * d
+    known = d != 0
+    if has_x is not None:
+        known = known & np.asarray(has_x, dtype=bool)[order][picks]
+    safe = np.where(known, den, 1)
+    quotient = np.abs(num) // np.abs(safe)
+    signed = np.where((num >= 0) == (safe > 0), quotient, -quotient)
+    predictions = [int(q) if ok else None for q, ok in zip(signed, known)]
+    return lost.tolist() + order[picks].tolist(), [None] * lost.size + predictions
 
 
 def _replay(keep: list[str]):
@@ -58,36 +107,10 @@ def _replay(keep: list[str]):
                 models[k] = [int(v) for v in sums[5 * j:5 * j + 5]]
         chunks = list(chunks)
         pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        is_start = pdf["is_start"].to_numpy(dtype=bool)
-        order = np.lexsort((pdf["ride_id"].to_numpy(), is_start, pdf["t_ms"].to_numpy()))
-        packed = pdf["packed"].to_numpy(dtype="float64")
-        keyed = ~np.isnan(packed)
-        packed = np.nan_to_num(packed).astype("int64").tolist()
-        learns = pdf["learns"].to_numpy(dtype=bool).tolist()
-        xs = _ints(pdf["x"].to_numpy())
-        ys = _ints(pdf["y"].to_numpy())
-        picked, predictions = [], []
-        for i in order.tolist():
-            if not keyed[i]:
-                if is_start[i]:
-                    picked.append(i)
-                    predictions.append(None)
-                continue
-            m = models.setdefault(packed[i], [0, 0, 0, 0, 0])
-            x = xs[i]
-            if learns[i]:
-                y = ys[i]
-                m[0] += 1
-                m[1] += x
-                m[2] += y
-                m[3] += x * x
-                m[4] += x * y
-            elif is_start[i]:
-                n, sx, sy, sxx, sxy = m
-                d = n * sxx - sx * sx
-                picked.append(i)
-                predictions.append(None if d == 0 else
-                                   _trunc_div(sy * d + (n * sxy - sx * sy) * (n * x - sx), n * d))
+        picked, predictions = replay_batch(
+            models, pdf["packed"].to_numpy(dtype="float64"), pdf["is_start"].to_numpy(dtype=bool),
+            pdf["t_ms"].to_numpy(dtype="float64"), pdf["ride_id"].to_numpy(), pdf["learns"].to_numpy(dtype=bool),
+            pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["has_x"].to_numpy(dtype=bool))
         keys = sorted(models)
         state.update((keys, [str(v) for k in keys for v in models[k]]))
         columns = {c: pdf[c].to_numpy()[picked] for c in keep}
@@ -106,9 +129,11 @@ def predict_stream(rides: DataFrame, grid: Grid = NYC, keep: list[str] | None =
     packed = F.when(keyed, F.col("cell") * SECTORS + F.col("sector"))
     bucket = F.when(keyed, F.pmod(F.hash("cell", "sector"), F.lit(buckets))).otherwise(
         F.pmod(F.hash("ride_id"), F.lit(buckets)))
+    # distances and minutes travel as non-null bigints so that they stay exact
     events = ev.filter(keyed | F.col("is_start")).select(
-        *dict.fromkeys(keep + ["t_ms", "is_start", "ride_id", "x", "y", "learns"]),
-        packed.alias("packed"), bucket.alias("bucket"))
+        *dict.fromkeys(keep + ["t_ms", "is_start", "ride_id", "learns"]),
+        F.coalesce("x", F.lit(0)).alias("x"), F.col("x").isNotNull().alias("has_x"),
+        F.coalesce("y", F.lit(0)).alias("y"), packed.alias("packed"), bucket.alias("bucket"))
     fields = {f.name: f for f in rides.schema.fields}
     out_schema = StructType([fields[c] for c in keep] + [StructField("predicted_minutes", LongType())])
     return events.groupBy("bucket").applyInPandasWithState(
