@@ -25,6 +25,8 @@ from kestrel.functions.geo import NYC, Grid
 
 SUMS = ["n", "sx", "sy", "sxx", "sxy"]
 _BIG = "decimal(38,0)"
+# Dummy cells over which pickups without a key are spread in the batch replay.
+_SPREAD = 1024
 
 
 def with_trip_terms(events: DataFrame, grid: Grid = NYC) -> DataFrame:
@@ -95,6 +97,8 @@ def predict_travel_time_batch(rides: DataFrame, grid: Grid = NYC, partitions: in
     3. inside a (partition, key) group, a window ordered by the replay order adds
        the sums of earlier rows.
 
+    The input is read once: pickups without a key travel in the same pass.
+
     The range-partitioned events are persisted, so both uses see the same
     partition numbers (a lost block is recomputed from the same range shuffle).
     The persisted frame is appended to ``cached`` for the caller to release.
@@ -103,13 +107,17 @@ def predict_travel_time_batch(rides: DataFrame, grid: Grid = NYC, partitions: in
     spark = rides.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ev = with_trip_terms(rides, grid)
-    keyed_test = F.col("cell").isNotNull() & F.col("sector").isNotNull() & F.col("t_ms").isNotNull()
+    keyed = F.col("cell").isNotNull() & F.col("sector").isNotNull() & F.col("t_ms").isNotNull()
     order = ["t_ms", "is_start", "ride_id"]
-    lost = ev.filter(F.col("is_start") & ~keyed_test).select(
-        *keep, F.lit(None).cast("bigint").alias("predicted_minutes"))
-
-    terms = ev.filter(keyed_test).select(
-        "cell", "sector", *order, "x", *_terms(), *[c for c in keep if c not in ("ride_id", "is_start")])
+    # Pickups without a key get a prediction of null; they ride along in the same
+    # pass under negative dummy cells spread by ride id, so they neither need a second
+    # scan nor gather in one partition, and they never meet a real key's sums.
+    spread = F.lit(-1) - F.pmod(F.hash("ride_id"), F.lit(_SPREAD))
+    terms = ev.filter(keyed | F.col("is_start")).select(
+        F.when(keyed, F.col("cell")).otherwise(spread).alias("cell"),
+        F.when(keyed, F.col("sector")).otherwise(F.lit(0)).alias("sector"),
+        keyed.alias("keyed"), *order, "x", *_terms(),
+        *[c for c in keep if c not in ("ride_id", "is_start")])
     ranged = (terms.repartitionByRange(parts, "cell", "sector", *order)
               .withColumn("part", F.spark_partition_id())
               .persist(StorageLevel.MEMORY_AND_DISK))
@@ -126,7 +134,7 @@ def predict_travel_time_batch(rides: DataFrame, grid: Grid = NYC, partitions: in
     joined = running.join(offsets, key)
     total = {s: F.col("o_" + s) + F.col("w_" + s) for s in SUMS}
     predicted = predict_from_sums(total["n"], total["sx"], total["sy"], total["sxx"], total["sxy"], F.col("x"))
-    return joined.select(*keep, predicted.alias("predicted_minutes")).unionByName(lost)
+    return joined.select(*keep, F.when(F.col("keyed"), predicted).alias("predicted_minutes"))
 
 
 def prediction_accuracy(predictions: DataFrame, rides: DataFrame, grid: Grid = NYC) -> DataFrame:
