@@ -8,6 +8,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from kestrel.operators import lateness
+from kestrel.operators.prediction import predict_travel_time_batch
 from kestrel.plans.catalog import JOBS
 from kestrel.schemas import RIDE_COLUMNS
 from kestrel.sources.tables import read_table
@@ -87,3 +88,11 @@ def test_streaming_side_output_matches_micro_batch_watermarks(spark, scratch):
         if ts:
             seen = max(ts) if seen is None else max(seen, max(ts))
     assert got_rows == sorted(want) and len(want) > 0
+
+
+def test_batch_replay_is_one_pass_without_a_single_task_window(spark):
+    rides = read_table(spark, data_dir("sf0.001"), "ride_events")
+    plan = plan_text(predict_travel_time_batch(rides, partitions=16))
+    assert "Union" not in plan
+    assert "rangepartitioning(cell" in plan
+    assert "SinglePartition" not in plan
