@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +48,14 @@ def heavy_hitters(counts: DataFrame, share: float = 0.001) -> DataFrame:
     """Words making up at least ``share`` of all occurrences, with their counts.
 
     Counts are exact, which meets any error bound an approximate sketch would give.
+    The share is compared as an exact fraction, so a word at exactly the share is in.
     """
+    ratio = Fraction(share).limit_denominator(10**9)
     total = counts.agg(F.sum("n").alias("total"))
-    return counts.join(total, counts["n"] >= total["total"] * F.lit(share), "left_semi")
+    big = "decimal(38,0)"
+    at_least = (counts["n"].cast(big) * F.lit(ratio.denominator).cast(big)
+                >= total["total"].cast(big) * F.lit(ratio.numerator).cast(big))
+    return counts.join(total, at_least, "left_semi")
 
 
 def approx_distinct_words(lines: DataFrame, text_col: str = "line", rsd: float = 0.01) -> DataFrame:
@@ -63,8 +70,8 @@ def sliding_word_count(lines: DataFrame, time_col: str = "received_at", text_col
                        size: str = "15 minutes", slide: str = "5 minutes") -> DataFrame:
     """window_start, window_end, word, n over sliding event-time windows.
 
-    Works on a batch or a watermarked stream.  Lines are first counted per word and
-    window of their own (a line sits in size/slide windows), then summed.
+    Works on a batch or a watermarked stream.  Each line's words are counted in
+    every window holding its time (size/slide windows), combined map-side first.
     """
     win = F.window(F.col(time_col), size, slide)
     exploded = lines.select(win.alias("w"), F.explode(words(F.col(text_col))).alias("word"))

@@ -58,3 +58,9 @@ def test_four_lines_of_hamlet(spark):
     assert sum(counts.values()) == 34 and len(counts) == 26
     assert counts["to"] == 4 and counts["the"] == 3 and counts["tis"] == 1
     assert counts["be"] == counts["of"] == counts["or"] == 2
+
+
+def test_heavy_hitter_share_is_inclusive_and_exact(spark):
+    # made-up counts: the total is 3000, so 3 occurrences are exactly 0.1 %
+    counts = spark.createDataFrame([("a", 3), ("b", 2), ("c", 2995)], "word string, n long")
+    assert sorted(r["word"] for r in ops.heavy_hitters(counts).collect()) == ["a", "c"]
