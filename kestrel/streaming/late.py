@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType, TimestampType
 
 from kestrel.operators.lateness import windows_closed
 from kestrel.operators.rides import with_event_time
@@ -60,6 +61,8 @@ def late_side_output(spark: SparkSession, source: str, out: str, delay_ms: int =
     finish(start(events, f"{out}/_checkpoint", foreach_batch=handle, trigger=trigger))
     try:
         return spark.read.parquet(f"{out}/late").drop("batch")
-    except AnalysisException:
-        return spark.createDataFrame([], events.schema.add("watermark", "timestamp")
-                                     .add("windows_closed", "int").add("dropped", "boolean")).drop("t")
+    except AnalysisException:  # no micro-batch has had late events yet
+        schema = StructType(list(events.schema.fields) + [
+            StructField("watermark", TimestampType()), StructField("windows_closed", IntegerType()),
+            StructField("dropped", BooleanType())])
+        return spark.createDataFrame([], schema)

@@ -96,3 +96,27 @@ def test_batch_replay_is_one_pass_without_a_single_task_window(spark):
     assert "Union" not in plan
     assert "rangepartitioning(cell" in plan
     assert "SinglePartition" not in plan
+
+
+def test_side_output_resumes_its_watermark_after_a_restart(spark, scratch):
+    rides = read_table(spark, data_dir("sf0.001"), "ride_events")
+    tagged = rides.withColumn("_p", F.abs(F.hash("ride_id", "is_start")) % 2)
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    staging = os.path.join(scratch, "staging")
+    for p in range(2):
+        tagged.filter(F.col("_p") == p).drop("_p").coalesce(1).write.parquet(f"{staging}/part-{p}")
+    os.makedirs(source)
+    os.rename(f"{staging}/part-0", f"{source}/part-0")
+    first = late_side_output(spark, f"{source}/*", out)
+    assert first.count() == 0  # a first micro-batch has no watermark yet
+    os.rename(f"{staging}/part-1", f"{source}/part-1")
+    resumed = late_side_output(spark, f"{source}/*", out)
+    one_run_source = os.path.join(scratch, "again")
+    os.makedirs(one_run_source)
+    for p in range(2):
+        tagged.filter(F.col("_p") == p).drop("_p").coalesce(1).write.parquet(f"{one_run_source}/part-{p}")
+    one_run = late_side_output(spark, f"{one_run_source}/*", os.path.join(scratch, "out2"),
+                               max_files_per_trigger=1)
+    cols = ["ride_id", "is_start", "windows_closed"]
+    assert sorted(map(tuple, resumed.select(cols).collect())) == sorted(map(tuple, one_run.select(cols).collect()))
+    assert resumed.count() > 0
