@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +28,8 @@ def outside_fold(id_col: str, fold: int = 2, folds: int = 4) -> Column:
 def sample_by_hash(df: DataFrame, id_col: str, rows: int) -> DataFrame:
     """At most ``rows`` rows, the same ones on every run: those whose id hashes lowest."""
     return df.orderBy(F.xxhash64(F.lit("sample"), F.col(id_col)), id_col).limit(rows)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it is used."""
+    return F.transform(F.array(value), use)[0]

@@ -8,11 +8,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import langid, mixing, packing, simhash, toxicity
+from kestrel.llm import langid, licenses, mixing, packing, simhash, tokencount, topk, toxicity
 from kestrel.llm.common import outside_fold
 from kestrel.session import prepare
 from kestrel.sources.tables import read_table
 
+SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.3
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare(spark)
@@ -31,7 +34,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
                         "found.score", "found.rejected")
 
 
-def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = TOXIC_FROM) -> DataFrame:
     """doc_id, held_out, score, predicted, matches: how toxic every document is.
 
     The grammar learns from the labels of three quarters of the documents; ``held_out``
@@ -53,7 +56,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """doc_id, size, source_size, target, taken: how many words a mix of the sources, with
     weights 5, 2 and 1 in turn, takes of every document, repeats counted."""
-    mixed = mixing.mix(_table(spark, data_dir, "documents"), weights=(5, 2, 1))
+    sized = mixing.sizes(_table(spark, data_dir, "documents"))
+    mixed = mixing.plan(sized, SOURCE_WEIGHTS).copies(sized)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
@@ -70,3 +74,22 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     """``packed_sequences`` for any table of documents."""
     file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
     return packing.pack(packing.token_pieces(docs, file, capacity=capacity), capacity)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """doc_id, tokens: the length of every document under a unigram tokenizer."""
+    file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    return _table(spark, data_dir, "documents").select("doc_id", tokencount.token_count(F.col("text"), file).alias("tokens"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """query_id, rank, vec_id, score: for every hundredth vector its 10 best matches among
+    all others by the inner product of components in steps of 1/1024."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", topk.quantized(F.col("embedding")).alias("vector"))
+    return topk.top_k(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """doc_id, text_digest, license, notices: which documents are licence texts, and which
+    licences the lines of the others name."""
+    return licenses.scan(_table(spark, data_dir, "documents"), licenses.known_texts(spark))

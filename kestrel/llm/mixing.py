@@ -11,6 +11,7 @@ took, and the same documents give the same mix.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,48 +48,73 @@ def targets(sizes: DataFrame, weights: Sequence[float], most: float = 3.0) -> Da
                          F.least("cap", F.coalesce(level * F.col("weight"), F.col("cap"))).alias("target"))
 
 
-def _prefix(level: int) -> Column:
-    """The first ``level`` times LEVEL_BITS bits of the hash."""
-    return F.shiftrightunsigned("hash", 64 - LEVEL_BITS * level) if level else F.lit(0).cast("long")
+def _hash(key: Column) -> Column:
+    return F.xxhash64(F.lit("mix"), key)
 
 
-def mix(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id", text_col: str = "text",
-        source_col: str = "source", most: int = 3) -> DataFrame:
-    """``id_col, size, source_size, target, copies`` for every row: how often the mix
-    takes each document, from 0 to ``most`` times.
+def _prefix(level: int, hashed: Column) -> Column:
+    """The first ``level`` times LEVEL_BITS bits of a hash."""
+    return F.shiftrightunsigned(hashed, 64 - LEVEL_BITS * level) if level else F.lit(0).cast("long")
+
+
+@dataclass(frozen=True)
+class Mix:
+    """What to take: per source (``of``) the size, target, number of ``whole`` copies and the
+    hash prefix ``below`` which documents get one more, and the ids that complete budgets."""
+
+    sources: DataFrame
+    last: DataFrame
+    level: int
+
+    def copies(self, docs: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+        """Add ``source_size``, ``target`` and ``copies``, how often the mix takes each row."""
+        extra = _prefix(self.level, _hash(F.col(id_col))) < F.col("_below")
+        found = (docs.join(self.sources.withColumnsRenamed({"below": "_below", "whole": "_whole", "of": "_of"}),
+                           F.col(source_col).eqNullSafe(F.col("_of")))
+                 .join(self.last.select(F.col("last").alias("_last")), F.col(id_col) == F.col("_last"), "left"))
+        return found.select(*[docs[c] for c in docs.columns], "source_size", "target",
+                            (F.col("_whole") + (extra | F.col("_last").isNotNull()).cast("long")).alias("copies"))
+
+
+def sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``id_col, source_col, size``: the number of words of every document."""
+    return stored(docs.select(id_col, source_col, word_count(F.col(text_col)).alias("size")), "mix-sizes")
+
+
+def plan(sized: DataFrame, weights: Sequence[float], id_col: str = "doc_id", source_col: str = "source", most: int = 3) -> Mix:
+    """Find out how often to take each document of a table with ``size``: from 0 to
+    ``most`` times.
 
     A source's taken words come as close to its target as one more whole document can
-    bring them.  Null texts have size 0; a null source is a source of its own; rows
-    that repeat an id are taken together."""
-    sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-                               F.xxhash64(F.lit("mix"), F.col(id_col)).alias("hash")), "mix-sizes")
-    goal = stored(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-                  .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)),
-                  "mix-targets")
+    bring them.  A null source is a source of its own; rows that repeat an id are taken
+    together; sources without any word are not taken."""
+    rows = sized.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), "size")
+    goal = stored(targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
+                  .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
+                  .withColumnRenamed("source", "of"), "mix-targets")
     # The bucket in which each source's budget ends, refined level by level: ``rest`` is what
     # is left of the budget for the documents whose hash starts with ``prefix``.
-    edge = goal.select(F.col("source").alias("of"), F.lit(0).cast("long").alias("prefix"),
+    edge = goal.select("of", F.lit(0).cast("long").alias("prefix"),
                        (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest"))
+    own_source = F.col("source").eqNullSafe(F.col("of"))
     for level in range(1, LEVELS + 1):
-        inside = sized.join(edge.select("of", "prefix", "rest"), F.col("source").eqNullSafe(F.col("of"))).where(_prefix(level - 1) == F.col("prefix"))
-        histogram = (inside.groupBy("source", "rest", _prefix(level).alias("prefix"))
+        inside = rows.join(edge, own_source).where(_prefix(level - 1, _hash(F.col("id"))) == F.col("prefix"))
+        histogram = (inside.groupBy("of", "rest", _prefix(level, _hash(F.col("id"))).alias("prefix"))
                      .agg(F.sum("size").alias("size"), F.count("*").alias("documents")))
-        before = Window.partitionBy("source").orderBy("prefix").rowsBetween(Window.unboundedPreceding, -1)
-        edge = stored(histogram.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
-                      .where("before <= rest and rest < before + size")
-                      .select(F.col("source").alias("of"), "prefix", (F.col("rest") - F.col("before")).alias("rest"),
-                              "size", "documents"), "mix-edge")
-        if edge.where("documents > 1").isEmpty():
+        before = Window.partitionBy("of").orderBy("prefix").rowsBetween(Window.unboundedPreceding, -1)
+        found = stored(histogram.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
+                       .where("before <= rest and rest < before + size")
+                       .select("of", "prefix", (F.col("rest") - F.col("before")).alias("rest"), "documents"), "mix-edge")
+        edge = found.drop("documents")
+        if found.where("documents > 1").isEmpty():
             break
     # All documents below the edge are taken once more, and the one document whose size comes
     # closest to what is then left completes the budget.
-    plan = stored(goal.join(edge.select("of", F.col("prefix").alias("below"), "rest"), F.col("source").eqNullSafe(F.col("of")), "left")
-                  .select(F.col("source").alias("of"), "source_size", "target", "whole",
-                          F.coalesce("below", F.lit(0)).alias("below"), F.coalesce("rest", F.lit(0.0)).alias("rest")), "mix-plan")
-    planned = sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("extra", _prefix(level) < F.col("below"))
+    ends = edge.select(F.col("of").alias("edge_of"), F.col("prefix").alias("below"), "rest")
+    sources = stored(goal.join(ends, F.col("of").eqNullSafe(F.col("edge_of")), "left").drop("edge_of")
+                     .fillna({"below": 0, "rest": 0.0}), "mix-plan")
     miss = F.abs(F.col("size") - F.col("rest"))
-    last = (planned.where(~F.col("extra") & (miss < F.col("rest"))).groupBy("source")
-            .agg(F.min(F.struct(miss.alias("miss"), "id"))["id"].alias("last")).select("last"))
-    return planned.join(last, F.col("id") == F.col("last"), "left").select(
-        F.col("id").alias(id_col), "size", "source_size", "target",
-        (F.col("whole") + (F.col("extra") | F.col("last").isNotNull()).cast("long")).alias("copies"))
+    last = (rows.join(sources, own_source)
+            .where((_prefix(level, _hash(F.col("id"))) >= F.col("below")) & (miss < F.col("rest")))
+            .groupBy("of").agg(F.min(F.struct(miss.alias("miss"), "id"))["id"].alias("last")).select("last"))
+    return Mix(sources.drop("rest"), stored(last, "mix-last"), level)
