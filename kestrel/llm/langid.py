@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.common import stored
+
 FEATURES = 4096
 UNKNOWN = "und"
 PREDICTION = "lang string, score double, rejected boolean"
@@ -114,7 +116,7 @@ def document_frequencies(docs: DataFrame, text_col: str) -> tuple[np.ndarray, in
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          sample_per_language: int = 400, centroids: int = 4, slack: float = 0.4) -> LanguageModel:
+          sample_per_language: int = 400, centroids: int = 4, slack: float = 0.2) -> LanguageModel:
     """Learn a model from the rows of ``docs`` that have a text and a language.
 
     N-gram weights come from all of those rows.  Centroids are fitted to about
@@ -125,8 +127,9 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     frequencies, texts = document_frequencies(labelled, "text")
     idf = np.log((1 + texts) / (1 + frequencies)) + 0.05
-    share = (labelled.groupBy("lang").count()
-             .select(F.col("lang").alias("of"), (F.lit(float(sample_per_language)) / F.col("count")).alias("share")))
+    # Written first, so that Spark knows how few languages there are and moves no text for them.
+    share = stored(labelled.groupBy("lang").count()
+                   .select(F.col("lang").alias("of"), (F.lit(float(sample_per_language)) / F.col("count")).alias("share")), "languages")
     position = F.pmod(F.xxhash64(F.lit("langid"), F.col("id")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = labelled.join(share, F.col("lang") == F.col("of")).where(position < F.col("share"))
 
