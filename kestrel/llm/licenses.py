@@ -35,7 +35,7 @@ EQUIVALENTS = {
 def canonical(text: Column) -> Column:
     """The text without copyright lines, in lower case, with one blank for every run of
     other characters than letters and digits, and one spelling for each word."""
-    without_owner = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©).*$", " ")
+    without_owner = F.regexp_replace(F.lower(text), r"(?m)^[^\w\n©(]*+(?:copyright\b|\(c\)|©).*$", " ")
     words = F.trim(F.regexp_replace(without_owner, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENTS.items():
         words = F.replace(words, F.lit(spelling), F.lit(usual))

@@ -31,8 +31,9 @@ def signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int = CHAI
     of a text counts as an anchor.  Case and everything but letters and digits is ignored.
     A null text, or one without content words, has the empty set."""
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    # Between two runs of anchors lies a stretch of content words.
-    stretches = F.filter(F.split(words, f" +(?:(?:{'|'.join(sorted(set(anchors)))}) +)+"), lambda s: F.trim(s) != "")
+    # Between two runs of anchors lies a stretch of content words.  The possessive ++ reads a
+    # run in a loop; a plain + would nest a call for every repetition of "the the the".
+    stretches = F.filter(F.split(words, f" (?:(?:{'|'.join(sorted(set(anchors)))}) )++"), lambda s: F.trim(s) != "")
 
     def chains(between: Column) -> Column:
         # A chain may go on in the next stretches, each of which has at least one word.
