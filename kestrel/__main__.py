@@ -19,7 +19,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("--out")
     parser.add_argument("--master", default=None, help="default: as given to spark-submit, else local[*]")
-    parser.add_argument("--shuffle-partitions", type=int, default=8)
+    parser.add_argument("--shuffle-partitions", type=int, default=None,
+                        help="default: as set for the cluster")
     args = parser.parse_args(argv)
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
     result = JOBS[args.job](spark, args.data_dir)

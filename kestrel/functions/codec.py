@@ -93,6 +93,9 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+_MAX_MILLIS = (2**63 - 1) // 1000
+
+
 def ride_fields(text: Column) -> dict[str, Column]:
     """Typed ride columns parsed from a message text matching ``RIDE_LINE_PATTERN``.
 
@@ -103,11 +106,15 @@ def ride_fields(text: Column) -> dict[str, Column]:
         g = F.regexp_extract(text, RIDE_LINE_PATTERN, i)
         return F.when(g != "", g)
 
+    def instant(i: int) -> Column:
+        ms = group(i).try_cast("bigint")  # null beyond what a timestamp in microseconds can hold
+        return F.timestamp_millis(F.when(ms.between(-_MAX_MILLIS, _MAX_MILLIS), ms))
+
     return {
         "ride_id": group(1).try_cast("bigint"),
         "is_start": group(2) == F.lit("true"),
-        "start_time": F.timestamp_millis(group(3).try_cast("bigint")),
-        "end_time": F.timestamp_millis(group(4).try_cast("bigint")),
+        "start_time": instant(3),
+        "end_time": instant(4),
         "start_lon": group(5).try_cast("float"),
         "start_lat": group(6).try_cast("float"),
         "end_lon": group(7).try_cast("float"),

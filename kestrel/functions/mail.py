@@ -44,8 +44,12 @@ def is_valid_sent_at(sent_at: Column) -> Column:
     return F.coalesce(shaped & parsed, F.lit(False))
 
 
+def fail_on_sent_at(sent_at: Column) -> Column:
+    """Fails the job, naming the invalid send time."""
+    return F.raise_error(F.concat(F.lit("invalid sent_at: "), F.coalesce(sent_at, F.lit("<null>"))))
+
+
 def month_or_fail(sent_at: Column) -> Column:
     """``yyyy-MM`` of a valid send time; any null or invalid send time fails the job."""
     return (F.when(is_valid_sent_at(sent_at), F.substring(sent_at, 1, 7))
-            .otherwise(F.raise_error(F.concat(F.lit("invalid sent_at: "),
-                                              F.coalesce(sent_at, F.lit("<null>"))))))
+            .otherwise(fail_on_sent_at(sent_at)))

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.mail import DEFAULT_BOTS, is_bot, month_or_fail, sender_address
+from kestrel.functions.mail import DEFAULT_BOTS, fail_on_sent_at, is_bot, is_valid_sent_at, month_or_fail, sender_address
 
 
 def with_month(mails: DataFrame) -> DataFrame:
@@ -41,6 +41,17 @@ def mails_without_bots(mails: DataFrame, bots: Iterable[str] = DEFAULT_BOTS) ->
     return drop_bots(with_address(mails), bots)
 
 
+def drop_bots_by_month(mails: DataFrame, bots: Iterable[str] = DEFAULT_BOTS) -> DataFrame:
+    """Mails with month and sender address, without bots; an invalid send time fails the
+    job on a bot's mail too.
+
+    The check and the bot test are one condition: as two, Spark may drop the bots first
+    and never see their send times."""
+    keep = (F.when(is_valid_sent_at(F.col("sent_at")), ~is_bot(sender_address(F.col("sender")), bots))
+            .otherwise(fail_on_sent_at(F.col("sent_at")).cast("boolean")))
+    return with_address(with_month(mails.filter(keep)))
+
+
 def sender_addresses(mails: DataFrame, bots: Iterable[str] = DEFAULT_BOTS) -> DataFrame:
     """sender, address and is_bot for every distinct non-null raw sender string."""
     senders = mails.select("sender").filter(F.col("sender").isNotNull()).distinct()
@@ -55,7 +66,13 @@ def monthly_mail_counts(mails: DataFrame) -> DataFrame:
 
 def monthly_address_counts(mails: DataFrame, bots: Iterable[str] = DEFAULT_BOTS) -> DataFrame:
     """month, sender address and n after removing bots; null and '' are groups."""
-    return monthly_mail_counts(mails_without_bots(with_month(mails), bots))
+    return (drop_bots_by_month(mails, bots).groupBy("month", "sender").agg(F.count(F.lit(1)).alias("n")))
+
+
+def sender_activity_spans(mails: DataFrame, bots: Iterable[str] = DEFAULT_BOTS) -> DataFrame:
+    """sender, first_month, last_month, n: when each non-bot address wrote to the list."""
+    return drop_bots_by_month(mails, bots).groupBy("sender").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).alias("n"))
 
 
 def monthly_max_counts(mails: DataFrame, bots: Iterable[str] = DEFAULT_BOTS) -> DataFrame:
@@ -123,7 +140,10 @@ def reply_graph(mails: DataFrame, bots: Iterable[str] = DEFAULT_BOTS) -> DataFra
 
 def monthly_reply_graph(mails: DataFrame, bots: Iterable[str] = DEFAULT_BOTS) -> DataFrame:
     """month (of the reply), replier, author, n."""
-    replies, parents = _reply_sides(with_month(mails), bots, ["month"])
+    # Parents' ids are never null, so their side checks the send time of every mail.
+    checked = mails.filter(F.when(is_valid_sent_at(F.col("sent_at")), F.lit(True))
+                           .otherwise(fail_on_sent_at(F.col("sent_at")).cast("boolean")))
+    replies, parents = _reply_sides(with_month(checked), bots, ["month"])
     return _edge_counts(replies, parents, ["month", "replier"]).select("month", "replier", "author", "n")
 
 
@@ -140,10 +160,11 @@ def reply_degrees(mails: DataFrame, bots: Iterable[str] = DEFAULT_BOTS) -> DataF
 
 def duplicate_message_ids(mails: DataFrame) -> DataFrame:
     """message_id, copies (rows with it) and versions (distinct rows among them)."""
-    row = F.struct(*[F.col(c) for c in mails.columns])
-    return (mails.groupBy("message_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(row).alias("versions"))
-            .filter(F.col("copies") >= 2))
+    # Only mails whose id repeats are compared as a whole; the others stay where they are.
+    copies = (mails.groupBy("message_id").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2))
+    versions = (mails.join(copies.select("message_id"), "message_id", "left_semi").distinct()
+                .groupBy("message_id").agg(F.count(F.lit(1)).alias("versions")))
+    return copies.join(versions, "message_id")
 
 
 def orphan_replies(mails: DataFrame) -> DataFrame:

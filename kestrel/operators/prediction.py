@@ -61,8 +61,8 @@ def predict_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, sxy: Colum
     """The model's prediction in exact integers (bigint), null when D = 0."""
     xd = x.cast(_BIG)
     d = n * sxx - sx * sx
-    num = sy * d + (n * sxy - sx * sy) * (n * xd - sx)
-    return F.when(d != 0, geo.int_div(num, n * d))
+    num = sy * sxx - sx * sxy + (n * sxy - sx * sy) * xd
+    return F.when(d != 0, geo.int_div(num, d))
 
 
 def fit_travel_models(rides: DataFrame, grid: Grid = NYC) -> DataFrame:

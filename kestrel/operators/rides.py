@@ -131,3 +131,10 @@ def unmatched_ride_events(rides: DataFrame) -> DataFrame:
     kinds = rides.groupBy("ride_id").agg(F.bool_or("is_start").alias("has_start"),
                                         F.bool_or(~F.col("is_start")).alias("has_end"))
     return kinds.filter(F.col("has_start") != F.col("has_end"))
+
+
+def hourly_ride_demand(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
+    """cell, hour_start, pickups, dropoffs for every cell and UTC hour with an event."""
+    events = ride_event_cells(rides, grid).filter(F.col("event_time").isNotNull() & F.col("event_cell").isNotNull())
+    return events.groupBy(F.col("event_cell").alias("cell"), F.date_trunc("hour", "event_time").alias("hour_start")).agg(
+        F.count_if("is_start").alias("pickups"), F.count_if(~F.col("is_start")).alias("dropoffs"))

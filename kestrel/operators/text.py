@@ -50,7 +50,7 @@ def heavy_hitters(counts: DataFrame, share: float = 0.001) -> DataFrame:
     Counts are exact, which meets any error bound an approximate sketch would give.
     The share is compared as an exact fraction, so a word at exactly the share is in.
     """
-    ratio = Fraction(share).limit_denominator(10**9)
+    ratio = Fraction(str(share))
     total = counts.agg(F.sum("n").alias("total"))
     big = "decimal(38,0)"
     at_least = (counts["n"].cast(big) * F.lit(ratio.denominator).cast(big)
@@ -70,11 +70,10 @@ def sliding_word_count(lines: DataFrame, time_col: str = "received_at", text_col
                        size: str = "15 minutes", slide: str = "5 minutes") -> DataFrame:
     """window_start, window_end, word, n over sliding event-time windows.
 
-    Works on a batch or a watermarked stream.  Each line's words are counted in
-    every window holding its time (size/slide windows), combined map-side first.
+    Works on a batch or a watermarked stream.  Each line is split into words once; each
+    word counts in every window holding its time, combined map-side first.
     """
-    win = F.window(F.col(time_col), size, slide)
-    exploded = lines.select(win.alias("w"), F.explode(words(F.col(text_col))).alias("word"))
-    return (exploded.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n"))
+    exploded = lines.select(F.col(time_col), F.explode(words(F.col(text_col))).alias("word"))
+    return (exploded.groupBy(F.window(F.col(time_col), size, slide).alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "word", "n"))

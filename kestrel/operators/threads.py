@@ -30,7 +30,7 @@ def parents(mails: DataFrame) -> DataFrame:
     return ids.join(best, "message_id", "left")
 
 
-def thread_roots(mails: DataFrame, max_rounds: int = 64) -> DataFrame:
+def thread_roots(mails: DataFrame) -> DataFrame:
     """message_id, root_id and depth (0 for a root) of every distinct id."""
     spark = mails.sparkSession
     work_root(spark)
@@ -44,9 +44,7 @@ def thread_roots(mails: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("parent").isNull(), F.lit(0)).alias("depth"),
     ).checkpoint()
     open_before = state.filter(F.col("root").isNull()).count()
-    for _ in range(max_rounds):
-        if open_before == 0:
-            break
+    while open_before:
         done = state.filter(F.col("root").isNotNull())
         todo = state.filter(F.col("root").isNull()).alias("t")
         anc = state.select(F.col("id").alias("a_id"), F.col("up").alias("a_up"), F.col("d").alias("a_d"),

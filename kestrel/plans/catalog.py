@@ -24,6 +24,7 @@ JOBS = {
     "reply_pairs": mail.reply_pairs,
     "monthly_address_counts": mail.monthly_address_counts,
     "monthly_max_counts": mail.monthly_max_counts,
+    "sender_activity_spans": mail.sender_activity_spans,
     "monthly_reply_graph": mail.monthly_reply_graph,
     "reply_degrees": mail.reply_degrees,
     "duplicate_message_ids": mail.duplicate_message_ids,
@@ -50,6 +51,7 @@ JOBS = {
     "approx_trip_minutes_quantiles": rides.approx_trip_minutes_quantiles,
     "duplicate_ride_events": rides.duplicate_ride_events,
     "unmatched_ride_events": rides.unmatched_ride_events,
+    "hourly_ride_demand": rides.hourly_ride_demand,
     "late_ride_events": rides.late_ride_events,
     "upsert_ride_events": rides.upsert_ride_events,
     # travel-time models

@@ -65,6 +65,11 @@ def monthly_max_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_max_counts(_mails(spark, data_dir))
 
 
+def sender_activity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """sender, first_month, last_month, n for every non-bot address."""
+    return ops.sender_activity_spans(_mails(spark, data_dir))
+
+
 def monthly_reply_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """month of the reply, replier, author, n."""
     return ops.monthly_reply_graph(_mails(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,6 +154,11 @@ def late_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_events(rides)
 
 
+def hourly_ride_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """cell, hour_start, pickups, dropoffs: the demand per grid cell and hour."""
+    return ops.hourly_ride_demand(_rides(spark, data_dir))
+
+
 # -- idempotent merge ----------------------------------------------------------------
 
 RIDE_KEY = ["ride_id", "is_start"]
@@ -160,23 +166,23 @@ RIDE_KEY = ["ride_id", "is_start"]
 
 def merge_ride_events(spark: SparkSession, incoming: DataFrame, target: str) -> DataFrame:
     """Merge ``incoming`` events into the table at ``target``, keyed by (ride_id,
-    is_start): absent keys are inserted, present keys are kept as stored (rows with
-    equal keys are equal).  Rerunning with the same input adds nothing.
+    is_start): absent keys are inserted, present keys are replaced.  Rerunning with the
+    same input changes nothing.
 
-    The table is partitioned by pickup date; copies share the pickup time, so the
-    date is part of the key and the anti-join can prune untouched dates.
+    The table is partitioned by pickup date; events of one key share the pickup time, so
+    only the dates in ``incoming`` are read and rewritten.
     """
     new = (incoming.select(*RIDE_COLUMNS).withColumn("start_date", F.to_date("start_time"))
            .dropDuplicates(RIDE_KEY + ["start_date"]))
+    dates = [row.start_date for row in new.select("start_date").distinct().collect()]  # a few days
     try:
-        stored = spark.read.parquet(target).select(*RIDE_KEY, "start_date")
-    except Exception as missing:  # first run: no table yet
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-            raise
-        stored = None
-    if stored is not None:
-        new = new.join(stored, RIDE_KEY + ["start_date"], "left_anti")
-    new.write.mode("append").partitionBy("start_date").parquet(target)
+        table = spark.read.parquet(target).where(F.col("start_date").isin(dates))
+        new = table.join(new, RIDE_KEY + ["start_date"], "left_anti").unionByName(new)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise  # without a table yet, all events are new
+    (new.hint("rebalance", "start_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("start_date").parquet(target))
     return spark.read.parquet(target).select(*RIDE_COLUMNS)
 
 

@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Window state outgrows executor memory on long histories; RocksDB keeps it on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -24,16 +27,18 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "kestrel",
-                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
-    ``master=None`` leaves the master to ``spark-submit``."""
+    ``master=None`` leaves the master to ``spark-submit``, and ``shuffle_partitions=None``
+    leaves their number to the cluster's own setting."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if master and master.startswith("local"):
         conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})

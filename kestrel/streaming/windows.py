@@ -12,12 +12,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.streaming.runner import final_watermark_ms, finish, start
 
 
+def _kept_watermark(spark: SparkSession, path: str, mark: int | None) -> int | None:
+    """The last watermark of all runs: a run without new input reports none, and the
+    windows closed before it must not be computed again."""
+    if mark is not None:
+        spark.createDataFrame([(mark,)], "mark long").coalesce(1).write.mode("overwrite").parquet(path)
+        return mark
+    try:
+        return spark.read.parquet(path).first().mark
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no run has had any input
+
+
 def run_windowed(spark: SparkSession, stream: DataFrame, batch: DataFrame,
                  transform: Callable[[DataFrame, str | None], DataFrame], out: str,
                  end_ms_col: str, watermark: str, drain: bool = True,
@@ -36,7 +51,7 @@ def run_windowed(spark: SparkSession, stream: DataFrame, batch: DataFrame,
     closed = spark.read.parquet(f"{out}/closed")
     if not drain:
         return closed
-    mark = final_watermark_ms(query)
+    mark = _kept_watermark(spark, f"{out}/_watermark", final_watermark_ms(query))
     tail = batch if (mark is None or since is None) else since(batch, mark)
     opened = transform(tail, None)
     if mark is not None:

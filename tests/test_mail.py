@@ -1,6 +1,7 @@
 """Mail reports on small hand-built mail tables (addresses are made up for the test)."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from kestrel.operators import mail as ops
@@ -79,6 +80,21 @@ def test_bad_month_fails(spark):
         ops.monthly_mail_counts(df).collect()
 
 
+@pytest.mark.parametrize("report", [ops.monthly_address_counts, ops.monthly_max_counts, ops.top_sender_per_month,
+                                    ops.monthly_reply_graph, ops.sender_activity_spans])
+@pytest.mark.parametrize("sender", [f"Bot <{BOT}>", "A <a@x>"])
+def test_bad_month_fails_whoever_wrote(spark, report, sender):
+    df = mails(spark, [("<1>", "2015-01-01-00:00:00", "A <a@x>", "null"), ("<2>", "2015-02-30-00:00:00", sender, None)])
+    with pytest.raises((PySparkException, Py4JJavaError), match="invalid sent_at"):
+        report(df).collect()
+
+
+def test_copies_and_versions_of_an_id(spark):
+    df = mails(spark, [("<1>", "2015-01-01-00:00:00", "A <a@x>", "null"), ("<1>", "2015-01-01-00:00:00", "A <a@x>", "null"),
+                       ("<1>", "2015-01-02-00:00:00", "B <b@x>", "null"), ("<2>", "2015-01-01-00:00:00", "A <a@x>", "null")])
+    assert as_set(ops.duplicate_message_ids(df)) == [("<1>", 3, 2)]
+
+
 def test_orphans(spark):
     df = mails(spark, [
         ("<1>", "2015-01-01-00:00:00", "A <a@x>", "null"),

@@ -45,6 +45,13 @@ def brute_force(terms_rows):
     return out
 
 
+def test_formula_holds_for_very_many_trips(spark):
+    trips = 10**11  # half over 1 km in 10 minutes, half over 3 km in 30
+    sums = [trips, 2000 * trips, 20 * trips, 5_000_000 * trips, 50_000 * trips]
+    columns = [F.lit(str(v)).cast("decimal(38,0)") for v in sums]
+    assert spark.range(1).select(ops.predict_from_sums(*columns, F.lit(2000)).alias("m")).first().m == 20
+
+
 def test_batch_replay_matches_brute_force(spark):
     rides = read_table(spark, data_dir("sf0.01"), "ride_events").select(*RIDE_COLUMNS)
     terms = ops.with_trip_terms(rides).filter("cell is not null and sector is not null and t_ms is not null")

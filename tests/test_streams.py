@@ -107,6 +107,18 @@ def test_windowed_stream_with_drain_equals_batch(spark, scratch):
     closed = spark.read.parquet(os.path.join(scratch, "out", "closed")).count()
     assert 0 < closed < got.count()
     assert multiset(got) == multiset(ride_ops.sliding_cell_counts(rides))
+    again = run_windowed(spark, stream, rides, transform, os.path.join(scratch, "out"), "window_end_ms",
+                         ride_ops.WATERMARK_DELAY, since=since_ms)
+    assert multiset(again) == multiset(ride_ops.sliding_cell_counts(rides))  # a rerun without new input
+
+
+def test_merge_replaces_changed_rows(spark, scratch):
+    rides = read_table(spark, data_dir("sf0.001"), "ride_events").dropDuplicates(["ride_id", "is_start"])
+    target = os.path.join(scratch, "target")
+    merge_ride_events(spark, rides, target)
+    changed = rides.filter("ride_id % 7 = 0").withColumn("passenger_cnt", F.lit(99))
+    table = merge_ride_events(spark, changed, target)
+    assert multiset(table) == multiset(rides.filter("ride_id % 7 != 0").unionByName(changed))
 
 
 def test_invalid_send_time_stops_the_mail_stream(spark, scratch):

@@ -31,6 +31,8 @@ def test_malformed_messages_go_to_quarantine(spark):
         b"99999999999999999999,true,1741305600000,,-73.999,40.741,-73.95,40.75",  # overflow
         b"9,TRUE,1741305600000,,-73.999,40.741,-73.95,40.75",           # wrong flag
         b"10,true,1741305600000,,1e3,40.741,-73.95,40.75",              # exponent
+        b"11,true,1741305600000000000,,-73.999,40.741,-73.95,40.75",    # start in nanoseconds
+        b"12,false,1741305600000,1741306200000000000,-73.999,40.741,,",  # end in nanoseconds
     ]
     parsed = msg.parse_ride_messages(records(spark, values))
     ok = {r["offset"]: r for r in msg.decoded_rides(parsed).collect()}
