@@ -166,9 +166,10 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_col: str = "length", ro
     The pieces of each length are numbered in parts, so a length that a third of all
     pieces share is numbered by many tasks."""
     spark = pieces.sparkSession
+    pieces = stored(pieces, "pieces")  # tokenized once, read several times
     parts = pieces.count() // rows_per_part + 1
     keys = [F.col(c) for c in pieces.columns]
-    dealt = stored(pieces.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("long")), "pieces")
+    dealt = pieces.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("long"))
     sizes = dealt.groupBy(F.col(length_col).alias("of"), F.col("_part").alias("part")).agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = stored(sizes.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "piece-counts")
