@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import langid, licenses, mixing, packing, simhash, tokencount, topk, toxicity
+from kestrel.llm import langid, licenses, mixing, packing, simhash, spotsigs, tokencount, topk, toxicity
 from kestrel.llm.common import outside_fold
 from kestrel.session import prepare
 from kestrel.sources.tables import read_table
@@ -53,6 +53,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def documents_alike_in_prose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """doc_id, component_id: every document with the smallest doc_id of its group of texts
+    whose SpotSigs fingerprints are at least 0.8 alike.
+
+    Unlike SimHash this ignores menus, lists and other text without common words."""
+    return spotsigs.near_duplicates(_table(spark, data_dir, "documents"), at_least=0.8)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """doc_id, size, source_size, target, taken: how many words a mix of the sources, with
     weights 5, 2 and 1 in turn, takes of every document, repeats counted."""

@@ -3,18 +3,20 @@
 Common words such as *the* or *der* are spread evenly over prose and rare in menus, lists
 and junk.  The chain of content words after each run of them is a signature.  A text's
 fingerprint is its set of signatures, and two texts are compared by the Jaccard likeness
-of their sets.  The likeness can't exceed the ratio of the set sizes, so sets of too
-different size are never compared.
+of their sets.  The likeness can't exceed the ratio of the set sizes, so the search for
+near-duplicates partitions the sets by size and only compares within neighbouring partitions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import once
+from kestrel.llm.common import once, stored
+from kestrel.llm.components import connected_components
 
 # Frequent words of English, German, French and Spanish that open a signature.
 ANCHORS = tuple("""a an and are as at be by for from in is it of on or that the this to was with
@@ -55,3 +57,64 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
     shared = F.size(F.array_intersect(a, b)).cast("double")
     return (F.when(large == 0, 1.0).when((small == 0) | (small < at_least * large), 0.0)
             .otherwise(shared / (small + large - shared)))
+
+
+def _meeting_points(sets: DataFrame, at_least: float) -> DataFrame:
+    """``partition, signature, node, size, rank``: where each set can meet similar ones.
+
+    Two sets that are alike enough share one of their rarest signatures: of ``size``
+    signatures, all but the commonest ``at_least * size`` and one more need a look.  Those
+    that no other set has come first and lead nowhere, so most texts have no row at all.
+    Similar sets lie in the same size partition or in neighbouring ones; a set also
+    visits the partition below its own."""
+    entries = sets.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    shared = entries.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1")
+    own = Window.partitionBy("node")
+    alone = F.col("size") - F.count("*").over(own)
+    ranked = entries.join(shared, "signature").withColumn("rank", alone + F.row_number().over(own.orderBy("sets", "signature")))
+    partition = F.floor(F.log(F.col("size").cast("double")) / -math.log(at_least) + 1e-9)
+    return (ranked.where(F.col("rank") <= F.col("size") - F.ceil(at_least * F.col("size") - 1e-9) + 1)
+            .select(F.explode(F.array(partition, partition - 1)).alias("partition"), "signature", "node", "size", "rank"))
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, at_least: float) -> DataFrame:
+    """Those of the pairs ``a, b`` whose sets are alike enough."""
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("signatures").alias(f"{name}_set"))
+    return (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+            .where(likeness(F.col("a_set"), F.col("b_set"), at_least) >= at_least).select("a", "b"))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", at_least: float = 0.8) -> DataFrame:
+    """``id_col, component_id`` for every row: the smallest id among all rows reachable over
+    links between texts whose likeness is ``at_least`` (below 1) or more, itself included.
+
+    Texts with equal signatures, such as null and empty ones, are one class.  No link is
+    lost: sets that meet are first compared with one set per meeting point, which joins
+    large families of copies in a linear number of comparisons, and then with each set
+    that is not yet in the same class."""
+    marked = stored(docs.select(F.col(id_col).alias("id"), signatures(F.col(text_col)).alias("signatures"))
+                    # 128 bits name a set
+                    .withColumn("node", F.struct(F.xxhash64("signatures").alias("h1"), F.xxhash64(F.lit(1), "signatures").alias("h2"))), "signatures")
+    sets = stored(marked.groupBy("node").agg(F.first("signatures").alias("signatures"), F.min("id").alias("first")), "signature-sets")
+    points = stored(_meeting_points(sets, at_least), "meeting-points")
+    place = ["partition", "signature"]
+
+    hubs = points.groupBy(*place).agg(F.min("node").alias("b"))
+    near_hubs = stored(_alike(points.join(hubs, place).where("node != b").select(F.col("node").alias("a"), "b"), sets, at_least), "links-to-hubs")
+    classes = connected_components(near_hubs)
+    classed = points.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = classed.groupBy(*place).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    open_points = stored(classed.join(mixed, place, "left_semi"), "open-meeting-points")
+    a, b = open_points.alias("a"), open_points.alias("b")
+    # Even if all that follows the common signature were shared too, the overlap must suffice.
+    ahead = 1 + F.least(F.col("a.size") - F.col("a.rank"), F.col("b.size") - F.col("b.rank"))
+    enough = at_least / (1 + at_least) * (F.col("a.size") + F.col("b.size")) - 1e-9
+    left = a.join(b, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in place]).where(
+        (F.col("a.component") < F.col("b.component")) & (ahead >= enough))
+    others = _alike(left.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), sets, at_least)
+
+    linked = connected_components(near_hubs.union(others))
+    named = sets.select("node", "first").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    return (marked.select("id", "node").join(named.join(smallest, "component").select("node", "component_id"), "node")
+            .select(F.col("id").alias(id_col), "component_id"))

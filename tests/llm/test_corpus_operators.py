@@ -102,6 +102,35 @@ def test_signatures_follow_common_words(spark):
     assert [r[0] for r in pairs.select(spotsigs.likeness(F.col("a"), F.col("b"), 0.5)).collect()] == [0.5, 1.0, 0.0, 0.0]
 
 
+def test_signature_classes_equal_brute_force(spark):
+    rng = random.Random(12)
+    anchors, words = ["the", "of", "and", "der"], [f"w{i}" for i in range(400)]
+    passage = " ".join(f"the {w} shared passage" for w in words[:12])
+    texts = [None, "", "the of", "the only one"]
+    for _ in range(40):
+        text = [rng.choice(anchors if i % 4 == 0 else words) for i in range(rng.choice([12, 40, 90]))]
+        for _ in range(rng.choice([1, 1, 2, 9])):  # copies drift apart, so that links form chains
+            text = list(text)
+            text[rng.randrange(len(text))] = rng.choice(words)
+            texts.append(" ".join(text) + (f" {passage}" if rng.random() < 0.4 else ""))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts + texts[:9])], "doc_id long, text string, node string")
+    sets = {r.doc_id: set(r.s) for r in docs.select("doc_id", spotsigs.signatures(F.col("text")).alias("s")).collect()}
+    for at_least in (0.8, 0.5):
+        root = {i: i for i in sets}
+
+        def find(x, root=root):
+            return x if root[x] == x else find(root[x])
+
+        for a in sets:
+            for b in range(a):
+                if sets[a] == sets[b] or sets[a] and sets[b] and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= at_least:
+                    low, high = sorted((find(a), find(b)))
+                    root[high] = low
+        got = {r.doc_id: r.component_id for r in spotsigs.near_duplicates(docs, at_least=at_least).collect()}
+        assert got == {i: find(i) for i in sets} and 20 < len(set(got.values())) < len(sets) - 30
+    assert spotsigs.near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_layouts_become_the_same_turns(spark):
     # Made-up records in the layouts that the mappings know, and one unknown.
     records = ['{"messages":[{"role":"user","content":"a"},{"role":"assistant","content":null}]}',
