@@ -65,6 +65,16 @@ def predict_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, sxy: Colum
     return F.when(d != 0, geo.int_div(num, d))
 
 
+def learned_sums(rides: DataFrame, grid: Grid = NYC, earlier: DataFrame | None = None) -> DataFrame:
+    """cell, sector and the five exact sums over the finished trips of ``rides``, added to
+    the ``earlier`` ones."""
+    terms = (with_trip_terms(rides, grid).filter("learns and sector is not null and t_ms is not null")
+             .select("cell", "sector", *_terms()))
+    if earlier is not None:
+        terms = terms.unionByName(earlier)
+    return terms.groupBy("cell", "sector").agg(*[F.sum(s).alias(s) for s in SUMS])
+
+
 def fit_travel_models(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
     """cell, sector, n, sum_x, sum_y, sum_xx, sum_xy, slope, intercept over all
     finished trips inside the area."""
@@ -82,7 +92,8 @@ def fit_travel_models(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
 
 
 def predict_travel_time_batch(rides: DataFrame, grid: Grid = NYC, partitions: int | None = None,
-                              keep: list[str] | None = None, cached: list | None = None) -> DataFrame:
+                              keep: list[str] | None = None, cached: list | None = None,
+                              learned: DataFrame | None = None) -> DataFrame:
     """Replays the online predictions over a stored history; one row per pickup.
 
     Returns the pickup's columns (all input columns, or ``keep``) plus
@@ -97,7 +108,8 @@ def predict_travel_time_batch(rides: DataFrame, grid: Grid = NYC, partitions: in
     3. inside a (partition, key) group, a window ordered by the replay order adds
        the sums of earlier rows.
 
-    The input is read once: pickups without a key travel in the same pass.
+    The input is read once: pickups without a key travel in the same pass.  ``learned``
+    holds the sums learned before this history (see ``learned_sums``), if there are any.
 
     The range-partitioned events are persisted, so both uses see the same
     partition numbers (a lost block is recomputed from the same range shuffle).
@@ -128,6 +140,10 @@ def predict_travel_time_batch(rides: DataFrame, grid: Grid = NYC, partitions: in
     earlier = Window.partitionBy("cell", "sector").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(*key, *[F.coalesce(F.sum(s).over(earlier), F.lit(0).cast(_BIG)).alias("o_" + s)
                                       for s in SUMS])
+    if learned is not None:
+        known = learned.select("cell", "sector", *[F.col(s).alias("e_" + s) for s in SUMS])
+        offsets = offsets.join(known, ["cell", "sector"], "left").select(
+            *key, *[(F.col("o_" + s) + F.coalesce("e_" + s, F.lit(0).cast(_BIG))).alias("o_" + s) for s in SUMS])
     before = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     running = ranged.select("*", *[F.coalesce(F.sum(s).over(before), F.lit(0).cast(_BIG)).alias("w_" + s)
                                    for s in SUMS]).filter("is_start")

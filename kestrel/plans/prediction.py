@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.functions.geo import NYC, Grid
@@ -12,10 +11,10 @@ from kestrel.schemas import RIDE_COLUMNS, RIDE_EVENT
 from kestrel.session import fresh_dir, prepare
 from kestrel.sinks import topic as topic_sink
 from kestrel.sinks.tables import write_table
-from kestrel.sources.files import stream_parquet
+from kestrel.sources.files import as_stream
 from kestrel.sources.tables import read_table, table_path
 from kestrel.sources.topic import PREDICTIONS_TOPIC
-from kestrel.streaming.prediction import predict_stream
+from kestrel.streaming.prediction import prediction_writer
 from kestrel.streaming.runner import finish, start
 
 RIDES = "ride_events"
@@ -46,32 +45,24 @@ def predict_travel_time_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         _release(cached)
 
 
-def predict_to(spark: SparkSession, source: str, out: str, grid: Grid = NYC,
+def predict_to(spark: SparkSession, source: str | DataFrame, out: str, grid: Grid = NYC,
                bootstrap_servers: str | None = None, trigger: dict | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream ride files at ``source`` through the online models.
+    """Predict every pickup of a stream from models that learn from its finished trips.
 
-    ``max_files_per_trigger`` bounds a micro-batch when a backlog is replayed, and
-    with it the rows one state group handles at once.  Each micro-batch writes its predictions to ``out/predictions/batch=<id>``
-    (overwritten on a retry of the same batch, so exactly-once) and publishes them
-    to the predictionTime topic (at-least-once).  Model sums and the input position
-    live in ``out/_checkpoint``; a restart resumes with both.
+    ``source`` names Parquet ride files or is a stream of ride events, such as CSV ride
+    files or decoded topic messages.  Each micro-batch writes its predictions to
+    ``out/predictions/batch=<id>`` (overwritten on a retry of the same batch, so
+    exactly-once) and publishes them to the predictionTime topic (at-least-once).  Model
+    sums and the input position live in ``out``; a restart resumes with both.
     """
     prepare(spark)
-    rides = stream_parquet(spark, source, RIDE_EVENT, max_files_per_trigger)
-    predictions = predict_stream(rides, grid)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            batch.write.mode("overwrite").parquet(f"{out}/predictions/batch={batch_id}")
-            topic_sink.publish(msg.prediction_messages(batch), PREDICTIONS_TOPIC, bootstrap_servers,
-                               f"{out}/topics")
-        finally:
-            batch.unpersist()
-
-    finish(start(predictions, f"{out}/_checkpoint", foreach_batch=write_batch,
-                 trigger=trigger))
+    rides = as_stream(spark, source, RIDE_EVENT, max_files_per_trigger)
+
+    def publish(predictions: DataFrame) -> None:
+        topic_sink.publish(msg.prediction_messages(predictions), PREDICTIONS_TOPIC, bootstrap_servers, f"{out}/topics")
+
+    finish(start(rides, f"{out}/_checkpoint", foreach_batch=prediction_writer(out, publish, grid), trigger=trigger))
     return spark.read.parquet(f"{out}/predictions").drop("batch")
 
 

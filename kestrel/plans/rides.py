@@ -13,7 +13,7 @@ from kestrel.operators import rides as ops
 from kestrel.schemas import RIDE_COLUMNS, RIDE_EVENT
 from kestrel.session import fresh_dir, prepare
 from kestrel.sinks import topic as topic_sink
-from kestrel.sources.files import stream_parquet
+from kestrel.sources.files import as_stream, stream_parquet
 from kestrel.sources.tables import read_table, table_path
 from kestrel.sources.topic import PLACES_TOPIC
 from kestrel.streaming.runner import finish, start
@@ -59,11 +59,12 @@ def ingest_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_rides_to(spark, table_path(data_dir, RIDES), fresh_dir(spark, "ingest_ride_events"))
 
 
-def cleanse_rides_to(spark: SparkSession, source: str, out: str, grid: Grid = NYC,
+def cleanse_rides_to(spark: SparkSession, source: str | DataFrame, out: str, grid: Grid = NYC,
                      trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream ride files at ``source`` through the area filter into ``out/rides``."""
+    """Stream Parquet ride files, or any stream of ride events, through the area filter
+    into ``out/rides``."""
     prepare(spark)
-    stream = ops.cleanse_rides(stream_parquet(spark, source, RIDE_EVENT, max_files_per_trigger), grid)
+    stream = ops.cleanse_rides(as_stream(spark, source, RIDE_EVENT, max_files_per_trigger), grid)
     finish(start(stream, f"{out}/_checkpoint", f"{out}/rides", trigger=trigger))
     return spark.read.parquet(f"{out}/rides")
 

@@ -9,7 +9,7 @@ from kestrel.operators import mail as mail_ops
 from kestrel.operators import text as text_ops
 from kestrel.schemas import MAIL, TEXT_LINE
 from kestrel.session import fresh_dir, prepare
-from kestrel.sources.files import stream_parquet
+from kestrel.sources.files import as_stream, stream_parquet
 from kestrel.sources.tables import read_table, table_path
 from kestrel.streaming.changelog import changes_writer, current_totals
 from kestrel.streaming.runner import finish, start
@@ -18,15 +18,16 @@ from kestrel.streaming.windows import run_windowed
 LINE_WATERMARK = "15 seconds"
 
 
-def running_word_totals(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
+def running_word_totals(spark: SparkSession, source: str | DataFrame, out: str, trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep running word totals over the line files at ``source``.
+    """Keep running word totals over Parquet line files, or any stream of lines such as
+    ``kestrel.sources.files.stream_lines`` gives.
 
     Each micro-batch upserts the changed words' new totals (``out/totals``); the
     counts per word live in the checkpointed state store (``out/_checkpoint``), so a
     restart continues without loss or double counting."""
     prepare(spark)
-    lines = stream_parquet(spark, source, TEXT_LINE, max_files_per_trigger)
+    lines = as_stream(spark, source, TEXT_LINE, max_files_per_trigger)
     totals = text_ops.word_count(lines)
     finish(start(totals, f"{out}/_checkpoint", output_mode="update",
                  foreach_batch=changes_writer(f"{out}/totals"), trigger=trigger))

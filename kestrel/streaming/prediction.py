@@ -1,140 +1,42 @@
-"""Online travel-time prediction on a stream, with per-key model state.
+"""Online travel-time prediction on a stream.
 
-Events are keyed by (destination cell, direction sector).  The model of a key is
-five integer sums, kept as decimal text so that they never overflow.  To keep the
-number of state groups (and the per-group cost) bounded, keys are spread over a
-fixed number of buckets by hash; the state of a bucket maps each of its keys to
-its sums.  Each micro-batch sorts a bucket's new events by (event time, is_start,
-ride_id) - drop-offs first on ties - and replays them: drop-offs add to their
-key's sums, pickups are predicted from their key's sums so far.  Pickups without a
-key are spread over the buckets by ride id and emitted with a null prediction.
+Every micro-batch is replayed like a stored history, as a distributed prefix sum that
+starts from the sums learned before it, so the events of a busy cell spread over many
+tasks.  The sums after a batch are saved beside the predictions.  They have at most one
+row per cell and sector, and two folders take turns: a batch reads the one that the batch
+before it wrote and overwrites the other, so a retried batch starts from the same sums.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from kestrel.functions.geo import NYC, Grid
-from kestrel.operators.prediction import with_trip_terms
-
-DEFAULT_BUCKETS = 1024
-SECTORS = 8
-
-# Per bucket: the packed keys (cell * 8 + sector) and, for each, its five sums
-# n, Sx, Sy, Sxx, Sxy as decimal text, flattened in key order.
-STATE_SCHEMA = StructType([
-    StructField("keys", ArrayType(IntegerType())),
-    StructField("sums", ArrayType(StringType())),
-])
-
-# The state function only needs numpy and pandas; shipping this module by value
-# lets executors run it without the package being installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _ints(values) -> np.ndarray:
-    """Exact Python integers (as an object array); nulls become 0."""
-    values = np.asarray(values)
-    if values.dtype.kind not in "iu":
-        values = np.nan_to_num(values.astype("float64")).astype("int64")
-    return values.astype(object)
-
-
-def replay_batch(models: dict, packed, is_start, t_ms, ride_id, learns, x, y, has_x=None):
-    """Replay one bucket's new events against its models, in place.
-
-    ``models`` maps a packed key to its five sums (Python ints) and is updated.  The
-    other arguments are equal-length arrays (``packed`` NaN for events without a key;
-    ``has_x`` false where the distance is unknown, default all known).
-    Returns (row positions of the pickups, their predictions with None for none).
-    """
-    packed = np.asarray(packed, dtype="float64")
-    is_start = np.asarray(is_start, dtype=bool)
-    keyed = ~np.isnan(packed)
-    lost = np.flatnonzero(~keyed & is_start)
-    rows = np.flatnonzero(keyed)
-    if rows.size == 0:
-        return lost.tolist(), [None] * lost.size
-    keys = packed[rows].astype("int64")
-    order = rows[np.lexsort((np.asarray(ride_id)[rows], is_start[rows], np.asarray(t_ms)[rows], keys))]
-    keys = packed[order].astype("int64")
-    learn = np.asarray(learns, dtype=bool)[order]
-    xs = _ints(np.asarray(x)[order])
-    ys = _ints(np.asarray(y)[order])
-    on = learn.astype("int64").astype(object)
-    terms = [on, on * xs, on * ys, on * xs * xs, on * xs * ys]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    lengths = np.diff(np.r_[first, keys.size])
-    zero = [0, 0, 0, 0, 0]
-    start_sums = [models.get(int(k), zero) for k in keys[first]]
-    before = []
-    for j, term in enumerate(terms):
-        running = np.cumsum(term) - term
-        offset = np.array([start_sums[g][j] for g in range(first.size)], dtype=object) - running[first]
-        before.append(running + np.repeat(offset, lengths))
-    for g, k in enumerate(keys[first]):
-        end = first[g] + lengths[g] - 1
-        models[int(k)] = [int(before[j][end] + terms[j][end]) for j in range(5)]
-    picks = np.flatnonzero(is_start[order])
-    n, sx, sy, sxx, sxy = (b[picks] for b in before)
-    d = n * sxx - sx * sx
-    num = sy * d + (n * sxy - sx * sy) * (n * xs[picks] - sx)
-    den = n * d
-    known = d != 0
-    if has_x is not None:
-        known = known & np.asarray(has_x, dtype=bool)[order][picks]
-    safe = np.where(known, den, 1)
-    quotient = np.abs(num) // np.abs(safe)
-    signed = np.where((num >= 0) == (safe > 0), quotient, -quotient)
-    predictions = [int(q) if ok else None for q, ok in zip(signed, known)]
-    return lost.tolist() + order[picks].tolist(), [None] * lost.size + predictions
-
-
-def _replay(keep: list[str]):
-    def replay(bucket, chunks, state):
-        models = {}
-        if state.exists:
-            keys, sums = state.get
-            for j, k in enumerate(keys):
-                models[k] = [int(v) for v in sums[5 * j:5 * j + 5]]
-        chunks = list(chunks)
-        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        picked, predictions = replay_batch(
-            models, pdf["packed"].to_numpy(dtype="float64"), pdf["is_start"].to_numpy(dtype=bool),
-            pdf["t_ms"].to_numpy(dtype="float64"), pdf["ride_id"].to_numpy(), pdf["learns"].to_numpy(dtype=bool),
-            pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["has_x"].to_numpy(dtype=bool))
-        keys = sorted(models)
-        state.update((keys, [str(v) for k in keys for v in models[k]]))
-        columns = {c: pdf[c].to_numpy()[picked] for c in keep}
-        columns["predicted_minutes"] = pd.array(predictions, dtype="Int64")
-        yield pd.DataFrame(columns)
-    return replay
-
-
-def predict_stream(rides: DataFrame, grid: Grid = NYC, keep: list[str] | None = None,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Streaming predictions: one row per pickup with ``keep`` columns (default: all
-    input columns) and predicted_minutes."""
-    keep = keep or rides.columns
-    ev = with_trip_terms(rides, grid)
-    keyed = F.col("cell").isNotNull() & F.col("sector").isNotNull() & F.col("t_ms").isNotNull()
-    packed = F.when(keyed, F.col("cell") * SECTORS + F.col("sector"))
-    bucket = F.when(keyed, F.pmod(F.hash("cell", "sector"), F.lit(buckets))).otherwise(
-        F.pmod(F.hash("ride_id"), F.lit(buckets)))
-    # distances and minutes travel as non-null bigints so that they stay exact
-    events = ev.filter(keyed | F.col("is_start")).select(
-        *dict.fromkeys(keep + ["t_ms", "is_start", "ride_id", "learns"]),
-        F.coalesce("x", F.lit(0)).alias("x"), F.col("x").isNotNull().alias("has_x"),
-        F.coalesce("y", F.lit(0)).alias("y"), packed.alias("packed"), bucket.alias("bucket"))
-    fields = {f.name: f for f in rides.schema.fields}
-    out_schema = StructType([fields[c] for c in keep] + [StructField("predicted_minutes", LongType())])
-    return events.groupBy("bucket").applyInPandasWithState(
-        _replay(keep), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+from kestrel.operators.prediction import learned_sums, predict_travel_time_batch
+
+
+def prediction_writer(out: str, publish: Callable[[DataFrame], None], grid: Grid = NYC) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for a stream of ride events.
+
+    It writes each pickup with its predicted_minutes to ``out/predictions/batch=<id>``,
+    passes the same rows to ``publish`` and saves the sums to ``out/models``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        models = [f"{out}/models/turn={turn}" for turn in (0, 1)]
+        earlier = spark.read.parquet(models[(batch_id - 1) % 2]) if batch_id else None
+        rides = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = [rides]
+        try:
+            path = f"{out}/predictions/batch={batch_id}"
+            predict_travel_time_batch(rides, grid, cached=cached, learned=earlier).write.mode("overwrite").parquet(path)
+            publish(spark.read.parquet(path))
+            learned_sums(rides, grid, earlier).write.mode("overwrite").parquet(models[batch_id % 2])
+        finally:
+            for df in cached:
+                df.unpersist()
+
+    return write

@@ -33,22 +33,28 @@ def _kept_watermark(spark: SparkSession, path: str, mark: int | None) -> int | N
         return None  # no run has had any input
 
 
-def run_windowed(spark: SparkSession, stream: DataFrame, batch: DataFrame,
+def run_windowed(spark: SparkSession, stream: DataFrame, batch: DataFrame | None,
                  transform: Callable[[DataFrame, str | None], DataFrame], out: str,
                  end_ms_col: str, watermark: str, drain: bool = True,
                  since: Callable[[DataFrame, int], DataFrame] | None = None,
-                 trigger: dict | None = None) -> DataFrame:
+                 trigger: dict | None = None, publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Run ``transform`` over ``stream`` into ``out/closed`` (append mode, checkpoint
     in ``out/_checkpoint``); with ``drain``, add the still-open windows computed from
-    ``batch`` into ``out/open``.  Returns both parts as one table.
+    ``batch`` into ``out/open``.  Returns both parts as one table.  All that is written
+    is also passed to ``publish``, at least once.
 
     ``transform(df, watermark)`` must add the watermark when it is given.  ``since``
     optionally narrows ``batch`` to events that can lie in windows ending after a
     given epoch millisecond, so the drain reads only the tail of the input.
     """
+    def write_batch(windows: DataFrame, batch_id: int) -> None:
+        path = f"{out}/closed/batch={batch_id}"
+        windows.write.mode("overwrite").parquet(path)
+        publish(windows.sparkSession.read.parquet(path))
+
     query = finish(start(transform(stream, watermark), f"{out}/_checkpoint", f"{out}/closed",
-                         trigger=trigger))
-    closed = spark.read.parquet(f"{out}/closed")
+                         trigger=trigger, foreach_batch=write_batch if publish else None))
+    closed = spark.read.parquet(f"{out}/closed").drop("batch")
     if not drain:
         return closed
     mark = _kept_watermark(spark, f"{out}/_watermark", final_watermark_ms(query))
@@ -57,4 +63,7 @@ def run_windowed(spark: SparkSession, stream: DataFrame, batch: DataFrame,
     if mark is not None:
         opened = opened.filter(F.col(end_ms_col) > F.lit(mark))
     opened.write.mode("overwrite").parquet(f"{out}/open")
-    return closed.unionByName(spark.read.parquet(f"{out}/open"))
+    opened = spark.read.parquet(f"{out}/open")
+    if publish:
+        publish(opened)
+    return closed.unionByName(opened)

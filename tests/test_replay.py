@@ -1,60 +1,51 @@
-"""The vectorised per-bucket replay against a plain event-by-event loop."""
+"""Online predictions by micro-batch, a retried one among them, against an
+event-by-event loop."""
 
-import math
 import random
+from collections import Counter, defaultdict
 
-from kestrel.streaming.prediction import replay_batch
+from pyspark.sql import functions as F
 
+from kestrel.operators.prediction import with_trip_terms
+from kestrel.schemas import RIDE_MESSAGE_COLUMNS
+from kestrel.streaming.prediction import prediction_writer
 
-def loop(models, rows):
-    out = {}
-    for i, r in sorted(enumerate(rows), key=lambda p: (p[1][0] if p[1][0] is not None else math.inf,
-                                                        p[1][2], p[1][1], p[1][3])):
-        key, is_start, t, ride, learns, x, y = r
-        if key is None:
-            if is_start:
-                out[i] = None
-            continue
-        m = models.setdefault(key, [0, 0, 0, 0, 0])
-        if learns:
-            m[0] += 1
-            m[1] += x
-            m[2] += y
-            m[3] += x * x
-            m[4] += x * y
-        elif is_start:
-            n, sx, sy, sxx, sxy = m
+
+def loop(events):
+    """(ride_id, prediction) of every pickup, in replay order."""
+    models = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for r in sorted(events, key=lambda r: (r.t_ms, r.is_start, r.ride_id)):
+        n, sx, sy, sxx, sxy = models[r.cell, r.sector]
+        if r.learns and r.sector is not None:
+            models[r.cell, r.sector] = [n + 1, sx + r.x, sy + r.y, sxx + r.x * r.x, sxy + r.x * r.y]
+        elif r.is_start:
             d = n * sxx - sx * sx
-            if d == 0 or x is None:
-                out[i] = None
+            if d == 0 or r.cell is None or r.sector is None or r.x is None:
+                yield r.ride_id, None
             else:
-                num = sy * d + (n * sxy - sx * sy) * (n * x - sx)
-                q = abs(num) // abs(n * d)
-                out[i] = q if (num >= 0) == (n * d > 0) else -q
-    return out
+                top = sy * sxx - sx * sxy + (n * sxy - sx * sy) * r.x
+                yield r.ride_id, abs(top) // d * (1 if top >= 0 else -1)
 
 
-def test_replay_matches_loop_on_random_buckets():
+def test_micro_batches_with_a_retry_match_the_loop(spark, scratch):
+    # Made-up rides, most of them to one busy cell; some end outside the area or nowhere.
     rng = random.Random(7)
-    for trial in range(60):
-        rows = []
-        for _ in range(rng.randint(0, 80)):
-            key = rng.choice([None, 3, 11, 11, 11, 12])
-            is_start = rng.random() < 0.5
-            learns = (not is_start) and key is not None and rng.random() < 0.9
-            # large distances and minutes exercise integers beyond 64 bits
-            x = rng.choice([rng.randint(0, 30000), rng.randint(0, 10**9)])
-            if is_start and rng.random() < 0.1:
-                x = None  # a pickup whose distance is unknown
-            rows.append((key, is_start, rng.randint(0, 20), rng.randint(1, 50), learns, x, rng.randint(-5, 10**5)))
-        start = {3: [2, 5000, 20, 13_000_000, 50_000]} if trial % 2 else {}
-        want_models = {k: list(v) for k, v in start.items()}
-        want = loop(want_models, rows)
-        got_models = {k: list(v) for k, v in start.items()}
-        cols = list(zip(*rows)) if rows else [[]] * 7
-        picked, predictions = replay_batch(
-            got_models, [float("nan") if k is None else float(k) for k in cols[0]], list(cols[1]),
-            [float(v) for v in cols[2]], list(cols[3]), list(cols[4]),
-            [0 if v is None else v for v in cols[5]], list(cols[6]), [v is not None for v in cols[5]])
-        assert dict(zip(picked, predictions)) == want
-        assert got_models == want_models
+    rows = []
+    for ride in range(900):
+        begin, minutes = rng.randrange(600), rng.randint(1, 90)
+        end = rng.choice([(-73.95, 40.75)] * 8 + [(-73.9, 40.7), (-70.0, 40.7), (None, None)])
+        start = (-73.95 - rng.random() / 5, 40.75 + rng.random() / 50)
+        rows += [(ride, True, begin, None, *start, *end), (ride, False, begin, begin + minutes, *start, *end)]
+    names = ["ride_id", "is_start", "s", "e", "start_lon", "start_lat", "end_lon", "end_lat"]
+    types = ["long", "boolean", "long", "long", "float", "float", "float", "float"]
+    rides = (spark.createDataFrame(rows, ", ".join(map(" ".join, zip(names, types))))
+             .withColumn("start_time", F.timestamp_seconds(F.col("s") * 60)).withColumn("end_time", F.timestamp_seconds(F.col("e") * 60)))
+    minute = F.when(F.col("is_start"), F.col("s")).otherwise(F.col("e"))
+    published = []
+    write = prediction_writer(scratch, lambda df: published.append(df.count()))
+    for batch_id, (low, high) in [(0, (0, 200)), (1, (200, 450)), (1, (200, 450)), (2, (450, 900))]:
+        write(rides.where((minute >= low) & (minute < high)).select(*RIDE_MESSAGE_COLUMNS), batch_id)
+    got = Counter((r.ride_id, r.predicted_minutes) for r in spark.read.parquet(f"{scratch}/predictions").collect())
+    want = Counter(loop(with_trip_terms(rides).collect()))
+    assert got == want and sum(minutes is not None for _, minutes in want) > 500
+    assert published[1] == published[2] and sum(published) == 900 + published[1]

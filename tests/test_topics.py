@@ -2,10 +2,12 @@
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from kestrel.operators import messages as msg
 from kestrel.operators import rides as ride_ops
-from kestrel.plans.topics import popular_places_from_topic
+from kestrel.operators.prediction import predict_travel_time_batch
+from kestrel.plans import topics
 from kestrel.schemas import RIDE_MESSAGE_COLUMNS, TOPIC_RECORD
 from kestrel.sources.tables import read_table
 
@@ -56,6 +58,71 @@ def test_ride_messages_round_trip(spark):
         map(tuple, rides.select(*RIDE_MESSAGE_COLUMNS).collect()), key=key)
 
 
-def test_equal_topics_are_rejected_before_starting(spark):
+def test_equal_topics_are_rejected_before_starting(spark, scratch):
     with pytest.raises(ValueError):
-        popular_places_from_topic(spark, data_dir("sf0.001"), "popularPlaces", "popularPlaces")
+        topics.popular_places_to(spark, data_dir("sf0.001"), scratch, source_topic="popularPlaces")
+
+
+# Made up: two crowds of 31 pickups in one cell, three hours apart, each followed by drop-offs.
+def crowds():
+    minute, start = 60_000, 1_741_305_600_000
+    for crowd in (0, 1):
+        begin = start + crowd * 180 * minute
+        rides = range(100 * crowd, 100 * crowd + 31)
+        yield [f"{r},true,{begin},,-73.999,40.741,-73.95,40.75".encode() for r in rides] + [
+            f"{r},false,{begin},{begin + (10 + r % 3) * minute},-73.999,40.741,-73.{95 - r % 3},40.75".encode() for r in rides]
+
+
+def reveal(spark, folder, part, values):
+    """Add records to a stored topic, after those already there."""
+    records(spark, values).withColumn("partition", F.lit(part)).coalesce(1).write.parquet(f"{folder}/part-{part}")
+
+
+def test_topic_jobs_resume_where_they_stopped(spark, scratch):
+    source = f"{scratch}/topic"
+    for part, values in enumerate(crowds()):
+        reveal(spark, source, part, [*values, b"broken"])
+        rides = topics.decode_rides_to(spark, f"{source}/*", f"{scratch}/decoded")
+        topics.publish_rides_to(spark, as_rides(spark, f"{source}/*"), f"{scratch}/published")
+        places = topics.popular_places_to(spark, f"{source}/*", f"{scratch}/places", complete=part == 1)
+        predictions = topics.predict_from_topic_to(spark, f"{source}/*", f"{scratch}/predicted")
+    assert rides.count() == rides.select("partition", "offset").distinct().count() == 124
+    assert spark.read.parquet(f"{scratch}/decoded/quarantine").count() == 2
+    assert spark.read.parquet(f"{scratch}/published/topics/taxiRides").count() == 124
+
+    # each crowd fills the three windows that hold its moment
+    texts = sorted(bytes(r.value).decode() for r in places.collect())
+    ends = [1_741_305_600 + hours * 3600 + minutes * 60 for hours in (0, 3) for minutes in (5, 10, 15)]
+    assert [t for t in texts if "isStart=true" in t] == [
+        f"PopularPlace{{longitude=-73.999, latitude=40.741, isStart=true, processTime={end}, count=31}}" for end in ends]
+    published = spark.read.parquet(f"{scratch}/places/topics/popularPlaces")
+    assert sorted(bytes(r.value).decode() for r in published.collect()) == texts
+
+    # the first crowd has nothing to learn from, the second learns from the first
+    known = {r.partition: r.known for r in predictions.groupBy("partition").agg(F.count("predicted_minutes").alias("known")).collect()}
+    assert predictions.count() == 62 and known[0] == 0
+    stored = msg.decoded_rides(msg.parse_ride_messages(spark.read.parquet(f"{source}/*")))
+    want = predict_travel_time_batch(stored)
+    assert sorted(map(str, predictions.select(want.columns).collect())) == sorted(map(str, want.collect()))
+    assert spark.read.parquet(f"{scratch}/predicted/topics/predictionTime").count() == 62
+
+
+def as_rides(spark, source):
+    return msg.decoded_rides(msg.parse_ride_messages(topics.replay_records(spark, source, "taxiRides")))
+
+
+def test_servers_select_the_broker(spark, scratch, monkeypatch):
+    source, calls = f"{scratch}/topic", []
+    reveal(spark, source, 0, next(crowds()))
+
+    def subscribe(session, topic, servers):
+        calls.append(("read", topic, servers))
+        return topics.replay_records(session, f"{source}/*", topic)
+
+    monkeypatch.setattr(topics, "subscribe", subscribe)
+    monkeypatch.setattr(topics.topic_sink, "publish", lambda df, topic, servers, folder: calls.append(("write", topic, servers)))
+    topics.popular_places_to(spark, None, f"{scratch}/places", "broker:9092")
+    topics.predict_from_topic_to(spark, None, f"{scratch}/predicted", "broker:9092")
+    assert set(calls) == {("read", "taxiRides", "broker:9092"), ("write", "popularPlaces", "broker:9092"), ("write", "predictionTime", "broker:9092")}
+    with pytest.raises(ValueError):
+        topics.popular_places_to(spark, None, scratch, "broker:9092", complete=True)
