@@ -93,6 +93,19 @@ def test_license_texts_survive_reformatting(spark):
     assert found[4] == (None, ["Apache-2.0"]) and found[5] == found[6] == (None, [])
 
 
+def test_notices_in_usual_wordings_name_their_licenses(spark):
+    # Made-up notice lines.
+    said = {"Released under the MIT License.": ["MIT"], "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"], "Distributed under the GNU GPL v3": ["GPL-3.0"],
+            "Copyright 2020 Some Name. Licensed under the terms of the Apache License 2.0": ["Apache-2.0"], "License: BSD-3-Clause": ["BSD-3-Clause"],
+            "Available under a Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+            "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"], "Released under LGPLv2.1.": ["LGPL-2.1"],
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+            "A licence to mitigate, released under mitigating terms": [], "She studied at MIT without a license": []}
+    docs = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    found = {r.doc_id: r.notices for r in licenses.scan(docs, licenses.known_texts(spark)).collect()}
+    assert [found[i] for i in range(len(said))] == list(said.values())
+
+
 def test_signatures_follow_common_words(spark):
     texts = ["The big red fox of a small town", "the BIG, red fox; of small town!", "a different text in the city", None, "", "the " * 100_000]
     frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
