@@ -65,6 +65,17 @@ EQUIVALENTS = {
     "per cent": "percent", "recognise": "recognize", "sub license": "sublicense", "whilst": "while", "wilful": "willful",
 }
 
+# Lines that say who owns a text: a copyright sign, or the word before a sign, a year, a
+# placeholder or a name.  A sentence that wraps before "copyright notice" is none, nor is
+# an item (c) of a list.
+OWNER_LINE = (
+    r"(?m)^[^\w\n©(]*+(?:©"
+    r"|\((?i:c)\)[ \t]*+(?:(?i:copyright)\b|©|[0-9<\[{]|(?!(?i:you|under|any|an?|if|to|for|in|all)\b)(?:\p{Lu}(?:[\w'-]{0,3}\.|[\w'-]*+(?!\.))[ \t,]*+){2,}+$)"
+    r"|(?i:copyright)\b[ \t:,-]*+(?:(?i:\(c\)|by\b)|©|[0-9<\[{]"
+    r"|(?!(?i:notice|holder|owner|licen[cs]e|laws?\b|and\b|or\b|on\b|in\b|of\b|to\b|is\b|as\b|if\b|for\b|that\b|the software"
+    r"|statement|disclaimer|interest|permission|treat|claim|status|material|act\b|protection|rights?\b))\p{Lu})"
+    r"|(?i:all rights reserved)[^\w\n]*+$).*$")
+
 
 def _words(text: Column) -> Column:
     """The text in lower case, with one blank for every run of other characters than
@@ -77,7 +88,7 @@ def _words(text: Column) -> Column:
 
 def canonical(text: Column) -> Column:
     """The words of the text without copyright lines."""
-    return _words(F.regexp_replace(F.lower(text), r"(?m)^[^\w\n©(]*+(?:copyright\b|\(c\)|©).*$", " "))
+    return _words(F.regexp_replace(text, OWNER_LINE, " "))
 
 
 def digest(text: Column) -> Column:

@@ -3,6 +3,8 @@
 import math
 import os
 import random
+import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -106,6 +108,22 @@ def test_notices_in_usual_wordings_name_their_licenses(spark):
     assert [found[i] for i in range(len(said))] == list(said.values())
 
 
+def test_license_texts_are_known_however_they_wrap(spark):
+    from importlib.resources import files
+    rows = []
+    for file in files("kestrel.llm").joinpath("license_texts").iterdir():
+        paragraphs = re.split(r"\n\s*\n", file.read_text())
+        rows.append((file.name.removesuffix(".txt"), 0, file.read_text()))
+        for width in (40, 63, 72, 80, 100):
+            # Copyright lines stay lines of their own.
+            wrapped = [p if re.search(r"(?i)copyright \(c\)|copyright \[", p) else textwrap.fill(" ".join(p.split()), width) for p in paragraphs]
+            rows.append((file.name.removesuffix(".txt"), width, "\n\n".join(wrapped)))
+    docs = spark.createDataFrame([(i, r[2]) for i, r in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in licenses.scan(docs, licenses.known_texts(spark)).collect()}
+    assert {name for name, _, _ in rows} >= {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "MIT", "BSD-3-Clause"}
+    assert [rows[i][:2] for i in found if found[i] != rows[i][0]] == []
+
+
 def test_signatures_follow_common_words(spark):
     texts = ["The big red fox of a small town", "the BIG, red fox; of small town!", "a different text in the city", None, "", "the " * 100_000]
     frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
