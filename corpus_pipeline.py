@@ -30,10 +30,18 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
+    """Keep one row of every group of near-duplicates: that with the smallest id, or one
+    without an id if none has any.  Ids may be null and may repeat."""
     prepare(spark)
-    kept = simhash.near_duplicates(docs, width=4, radius=4).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    # 128 bits of its content name a row; nulls are hashed by their place.
+    content = [*docs.columns, *[F.col(c).isNull() for c in docs.columns]]
+    named = docs.withColumn("_h1", F.xxhash64(*content)).withColumn("_h2", F.xxhash64(F.lit(1), *content))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_h1", "_h2")
+    found = simhash.near_duplicates(named.select(place.alias("place"), "text"), id_col="place", width=4, radius=4)
+    kept = stored(found.where("place = component_id").groupBy("place._h1", "place._h2").agg(F.count("*").alias("rows")), "kept-documents")
+    rows = lambda which: named.join(kept.where(which), ["_h1", "_h2"], "left_semi")
+    # Only rows that are equal in every column are still there more than once.
+    return rows("rows = 1").union(rows("rows > 1").dropDuplicates(["_h1", "_h2"])).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
