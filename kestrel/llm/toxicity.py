@@ -44,8 +44,8 @@ KINDS = {"insult": 1.0, "insult+target": 1.25, "threat+target": 1.25, "negated":
 START_WEIGHT = 6.0
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_CLAUSE_END = re.compile(r"[.!?;:\n|]")
-_NEAR = 40  # characters of a clause read on either side of a match
+_CLAUSE_ENDS = ".!?;:\n|"
+_CLAUSE_END = re.compile(f"[{_CLAUSE_ENDS}]")
 
 
 def transducer(symbol: str) -> dict[tuple[bool, str], bool]:
@@ -59,7 +59,8 @@ def compose(*parts: dict) -> dict:
             for states in product((False, True), repeat=len(parts)) for symbol in SYMBOLS}
 
 
-GRAMMAR = compose(*map(transducer, ("insult", "threat", "target", "negation", "report")))
+GRAMMAR_PARTS = ("insult", "threat", "target", "negation", "report")
+GRAMMAR = compose(*map(transducer, GRAMMAR_PARTS))
 
 
 def kind_of(state: tuple[bool, ...]) -> str | None:
@@ -105,20 +106,37 @@ class ToxicityModel:
     def matches(self, text: str | None) -> Iterator[tuple[str, str, float]]:
         """Kind, stem and weight of every match of the grammar in the whole text."""
         text = (text or "").lower()
-        for end, (symbol, stem, weight) in self.stems.iter(text):
-            start = end + 1 - len(stem)
-            if start and text[start - 1].isalpha():
+        clause: list[tuple[int, str, str, float]] = []
+        start = end = 0
+        for last, (symbol, stem, weight) in self.stems.iter(text):
+            place = last + 1 - len(stem)
+            if place and text[place - 1].isalpha():
                 continue  # inside a word
-            before = _CLAUSE_END.split(text[max(0, start - _NEAR):start])[-1]
-            word = _WORD.match(text, start)
-            after = _CLAUSE_END.split(text[word.end():word.end() + _NEAR], maxsplit=1)[0]
-            state = (False,) * 5
-            for near in _WORD.findall(before):
-                state = GRAMMAR[state, _function_word(near)]
-            state = GRAMMAR[state, symbol]
-            if any(_function_word(near) == "target" for near in _WORD.findall(after)):
-                state = GRAMMAR[state, "target"]  # only a target may follow its insult
-            if kind := kind_of(state):
+            if not clause or place >= end:
+                yield from self._read(text[start:end], clause)
+                # Clauses without a stem are harmless and need no reading.
+                start = max(end, *[text.rfind(c, end, place) + 1 for c in _CLAUSE_ENDS])
+                found = _CLAUSE_END.search(text, place)
+                end, clause = found.start() if found else len(text), []
+            clause.append((place - start, symbol, stem, weight))
+        yield from self._read(text[start:end], clause)
+
+    @staticmethod
+    def _read(clause: str, stems: list[tuple[int, str, str, float]]) -> Iterator[tuple[str, str, float]]:
+        """Read all words of a clause once; its matches are known at its end.
+
+        Negation and reported speech count for the stems that follow them, a target for
+        all stems of the clause."""
+        if not stems:
+            return
+        state, stems, met = (False,) * len(GRAMMAR_PARTS), sorted(stems), []
+        for word in _WORD.finditer(clause):
+            while len(met) < len(stems) and stems[len(met)][0] < word.end():
+                met.append(GRAMMAR[state, stems[len(met)][1]])
+            state = GRAMMAR[state, _function_word(word[0])]
+        target = state[GRAMMAR_PARTS.index("target")]
+        for reached, (_, _, stem, weight) in zip(met, stems, strict=True):
+            if kind := kind_of(GRAMMAR[reached, "target"] if target else reached):
                 yield kind, stem, weight
 
     def evidence(self, text: str | None) -> tuple[float, int, int]:

@@ -46,6 +46,10 @@ def test_grammar_weighs_the_words_around_an_insult():
     assert kinds("he said idiot") == ["reported"]
     assert kinds("I will hurt you") == ["threat+target"]
     assert kinds("it may hurt. You know") == []  # the target is in another clause
+    far = "on one of these long and dark winter evenings in the old town "
+    assert kinds(f"I will hurt, {far}, you") == kinds(f"you, {far}, I will hurt") == ["threat+target"]
+    assert kinds(f"never {far} an idiot") == ["negated"] and kinds(f"he said {far} idiot") == ["reported"]
+    assert kinds("Fine. You idiot, never a moron! What trash") == ["insult+target", "negated", "insult"]
     assert kinds("the kidiot, a fine day for you") == []
     assert model.score("You are an idiot.")[0] > 0.3 > model.score(None)[0] == model.score("")[0]
 
