@@ -57,7 +57,7 @@ def documents_alike_in_prose(spark: SparkSession, data_dir: str) -> DataFrame:
     """doc_id, component_id: every document with the smallest doc_id of its group of texts
     whose SpotSigs fingerprints are at least 0.8 alike.
 
-    Unlike SimHash this ignores menus, lists and other text without common words."""
+    Common words themselves don't count, so texts may differ in them."""
     return spotsigs.near_duplicates(_table(spark, data_dir, "documents"), at_least=0.8)
 
 

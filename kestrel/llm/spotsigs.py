@@ -1,7 +1,9 @@
 """SpotSigs: document fingerprints from the words that follow common words.
 
-Common words such as *the* or *der* are spread evenly over prose and rare in menus, lists
-and junk.  The chain of content words after each run of them is a signature.  A text's
+Common words such as *the* or *der* are spread evenly over prose and rare in menus, lists,
+code and other languages.  The chain of content words after each run of them is a signature.
+Where they stay away for longer than a chain, every further word opens a signature too, so
+that the signatures cover all content words of every text.  A text's
 fingerprint is its set of signatures, and two texts are compared by the Jaccard likeness
 of their sets.  The likeness can't exceed the ratio of the set sizes, so the search for
 near-duplicates partitions the sets by size and only compares within neighbouring partitions.
@@ -30,7 +32,8 @@ def signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int = CHAI
     """The sorted set of signatures of a whole text, as 64-bit hashes.
 
     A signature is the next ``chain`` content words after a run of anchors; the beginning
-    of a text counts as an anchor.  Case and everything but letters and digits is ignored.
+    of a text counts as an anchor, and so does every word that no chain of its stretch
+    reaches, up to the next anchor.  Case and everything but letters and digits is ignored.
     A null text, or one without content words, has the empty set."""
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     # Between two runs of anchors lies a stretch of content words.  The possessive ++ reads a
@@ -39,8 +42,15 @@ def signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int = CHAI
 
     def chains(between: Column) -> Column:
         # A chain may go on in the next stretches, each of which has at least one word.
-        ahead = lambda i: F.trim(F.array_join(F.slice(between, i + 1, chain), " "))
-        return F.transform(between, lambda _, i: F.xxhash64(F.substring_index(ahead(i), " ", chain)))
+        def opened(stretch: Column, i: Column) -> Column:
+            ahead = F.trim(F.array_join(F.slice(between, i + 1, chain), " "))
+            first = F.array(F.xxhash64(F.substring_index(ahead, " ", chain)))
+            own = F.trim(stretch)
+            further = once(F.split(ahead, " "), lambda each: F.transform(
+                F.sequence(F.lit(chain + 1), F.size(F.split(own, " "))), lambda k: F.xxhash64(F.array_join(F.slice(each, k, chain), " "))))
+            return F.when(F.substring_index(own, " ", chain) == own, first).otherwise(F.concat(first, further))
+
+        return F.flatten(F.transform(between, opened))
 
     return F.array_sort(F.array_distinct(once(stretches, chains)))
 

@@ -133,6 +133,16 @@ def test_signatures_follow_common_words(spark):
     assert [r[0] for r in pairs.select(spotsigs.likeness(F.col("a"), F.col("b"), 0.5)).collect()] == [0.5, 1.0, 0.0, 0.0]
 
 
+def test_signatures_cover_text_without_common_words(spark):
+    lists = [" ".join(f"item{100 * k + i}" for i in range(60)) for k in range(3)]
+    changed = lists[0].replace("item30", "other")
+    texts = [f"The same opening sentence. {t}" for t in (*lists, changed)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [set(r.s) for r in docs.select("doc_id", spotsigs.signatures(F.col("text")).alias("s")).orderBy("doc_id").collect()]
+    assert all(len(s) > 50 for s in sets) and len(sets[0] & sets[1]) <= 3 and len(sets[0] & sets[3]) >= len(sets[0]) - 3
+    assert {r.doc_id: r.component_id for r in spotsigs.near_duplicates(docs).collect()} == {0: 0, 1: 1, 2: 2, 3: 0}
+
+
 def test_signature_classes_equal_brute_force(spark):
     rng = random.Random(12)
     anchors, words = ["the", "of", "and", "der"], [f"w{i}" for i in range(400)]
