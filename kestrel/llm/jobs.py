@@ -3,18 +3,23 @@ returns one row per document, match or sequence."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import langid, licenses, mixing, packing, simhash, spotsigs, tokencount, topk, toxicity
-from kestrel.llm.common import outside_fold
+from kestrel.llm import clustering, langid, licenses, mixing, packing, simhash, spotsigs, tokencount, topk, toxicity, urlfilter
+from kestrel.llm.common import outside_fold, stored
 from kestrel.session import prepare
 from kestrel.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_FROM = 0.3
+# Which pages a crawl keeps: host, path and verdict.
+PAGE_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+              ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +106,31 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """doc_id, text_digest, license, notices: which documents are licence texts, and which
     licences the lines of the others name."""
     return licenses.scan(_table(spark, data_dir, "documents"), licenses.known_texts(spark))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str, rules: tuple[tuple[str, str, str], ...] = PAGE_RULES) -> DataFrame:
+    """page_id, host, path, rule, verdict: whether the rules allow or block every page, by
+    its own address or by an alias."""
+    pages = _table(spark, data_dir, "pages")
+    links = stored(urlfilter.page_links(pages), "page-links")
+    return urlfilter.judge(pages, spark.createDataFrame(list(rules), "host string, path string, verdict string"), links)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str, clusters: int = 40, rounds: int = 5, width: int = 64) -> DataFrame:
+    """vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256: every vector of
+    ``width`` components, in steps of 1/256, with the nearest of ``clusters`` centroids.
+
+    The first centroids are the vectors whose ids hash lowest."""
+    vectors = stored(_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), clustering.whole_vector(F.col("embedding"), 256, width).alias("vector"))
+        .where("vector is not null"), "whole-vectors")
+    drawn = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256)
+    first = np.array([r.vector for r in vectors.orderBy(drawn, "id").limit(clusters).collect()], np.int64)
+    found, centroids, _ = clustering.cluster(vectors, first.reshape(-1, width), rounds)
+    found = stored(found.drop("vector"), "clusters")
+    inertia = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    rows = [(number, inertia.get(number, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+            for number, centroid in enumerate(centroids.tolist())]
+    about = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(about), "cluster").select(  # one row per cluster
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
