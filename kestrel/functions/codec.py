@@ -27,6 +27,8 @@ _DEC = r"-?[0-9]+(?:\.[0-9]+)?"
 # One valid ride message: exactly eight fields, the end time and end point optional.
 RIDE_LINE_PATTERN = (rf"^({_INT}),(true|false),({_INT}),({_INT})?,"
                      rf"({_DEC}),({_DEC}),({_DEC})?,({_DEC})?\z")
+# One valid line of a ride file: the same fields, then passengers, cab and driver.
+RIDE_FILE_PATTERN = RIDE_LINE_PATTERN.removesuffix(r"\z") + rf",({_INT}),({_INT}),({_INT})\z"
 
 
 def _decimal_search(x: Column) -> Column:
@@ -122,6 +124,30 @@ def ride_fields(text: Column) -> dict[str, Column]:
     }
 
 
+def ride_file_fields(line: Column) -> dict[str, Column]:
+    """Typed columns of a ride-file line matching ``RIDE_FILE_PATTERN``; numbers out of
+    range give null."""
+    fields = F.split(line, ",", -1)
+
+    def value(i: int) -> Column:
+        return F.get(fields, i)
+
+    def instant(i: int) -> Column:
+        ms = value(i).try_cast("bigint")
+        return F.timestamp_millis(F.when(ms.between(-_MAX_MILLIS, _MAX_MILLIS), ms))
+
+    def degrees(i: int) -> Column:
+        number = value(i).try_cast("float")
+        return F.when(F.abs(number) < float("inf"), number)
+
+    return {
+        "ride_id": value(0).try_cast("bigint"), "is_start": value(1) == "true",
+        "start_time": instant(2), "end_time": instant(3),
+        "start_lon": degrees(4), "start_lat": degrees(5), "end_lon": degrees(6), "end_lat": degrees(7),
+        "passenger_cnt": value(8).try_cast("int"), "taxi_id": value(9).try_cast("bigint"), "driver_id": value(10).try_cast("bigint"),
+    }
+
+
 def popular_place_text(lon: Column, lat: Column, is_start: Column, window_end_ms: Column,
                        n: Column) -> Column:
     """``PopularPlace{longitude=.., latitude=.., isStart=.., processTime=<s>, count=..}``.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kestrel.plans import archive, mail, prediction, rides, streams, text, topics
+from kestrel.plans import alerts, archive, mail, prediction, ride_files, rides, streams, text, topics
 
 JOBS = {
     # text lines
@@ -31,6 +31,8 @@ JOBS = {
     "orphan_replies": mail.orphan_replies,
     "mail_thread_roots": mail.mail_thread_roots,
     "thread_sizes": mail.thread_sizes,
+    "reply_graph_rank": mail.reply_graph_rank,
+    "thread_response_times": mail.thread_response_times,
     "approx_distinct_senders_per_month": mail.approx_distinct_senders_per_month,
     "streaming_monthly_mail_counts": streams.streaming_monthly_mail_counts,
     # raw archives
@@ -39,6 +41,7 @@ JOBS = {
     "archive_reply_graph": archive.archive_reply_graph,
     "archive_top_sender_per_month": archive.archive_top_sender_per_month,
     # rides
+    "ingest_ride_files": ride_files.ingest_ride_files,
     "ingest_ride_events": rides.ingest_ride_events,
     "cleanse_rides": rides.cleanse_rides,
     "rides_outside_area": rides.rides_outside_area,
@@ -54,6 +57,8 @@ JOBS = {
     "hourly_ride_demand": rides.hourly_ride_demand,
     "late_ride_events": rides.late_ride_events,
     "upsert_ride_events": rides.upsert_ride_events,
+    "long_ride_alerts": alerts.long_ride_alerts,
+    "stream_popular_places_late_output": alerts.stream_popular_places_late_output,
     # travel-time models
     "fit_travel_models": prediction.fit_travel_models,
     "predict_travel_time": prediction.predict_travel_time,

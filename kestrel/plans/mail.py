@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import mail as ops
-from kestrel.operators import threads
+from kestrel.operators import ranking, responses, threads
 from kestrel.session import fresh_dir, prepare
 from kestrel.sinks.tables import write_table
 from kestrel.sources.tables import read_table
@@ -103,3 +103,14 @@ def mail_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def thread_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """root_id, mails, max_depth, first_sent_at, last_sent_at of every thread."""
     return threads.thread_sizes(_mails(spark, data_dir))
+
+
+def reply_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """address, rank of everybody in the reply graph; votes of well-ranked people weigh more."""
+    graph = write_table(ops.reply_graph(_mails(spark, data_dir)), fresh_dir(spark, "reply_graph_rank"))
+    return ranking.reply_rank(graph)
+
+
+def thread_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """month, openers, answered, median_minutes of the first answer from somebody else."""
+    return responses.thread_response_times(_mails(spark, data_dir))

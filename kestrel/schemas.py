@@ -21,6 +21,9 @@ RIDE_COLUMNS = [f.name for f in RIDE_EVENT.fields]
 # The fields a ride message carries, in message order.
 RIDE_MESSAGE_COLUMNS = RIDE_COLUMNS[:8]
 
+# Ride events with the time at which they arrived.
+RIDE_ARRIVAL = StructType([StructField("arrival_id", LongType()), StructField("arrived_at", TimestampType()), *RIDE_EVENT.fields[:8]])
+
 # Records as a message-topic consumer receives them.
 TOPIC_RECORD = StructType([
     StructField("key", BinaryType()),

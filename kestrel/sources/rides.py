@@ -1,8 +1,9 @@
-"""Ride-event files in the CSV line layout of the ride topic.
+"""Ride events as text: raw ride files, and lines in the layout of the ride topic.
 
-Each line is ``ride_id,is_start,start_ms,end_ms,start_lon,start_lat,end_lon,end_lat``
+A line of the topic is ``ride_id,is_start,start_ms,end_ms,start_lon,start_lat,end_lon,end_lat``
 (see ``kestrel.functions.codec``).  Lines that do not decode are dropped by
-``read_ride_lines`` and kept apart by ``parse_ride_lines``.
+``read_ride_lines`` and kept apart by ``parse_ride_lines``.  A line of a raw ride file ends
+with three more fields, ``passenger_cnt,taxi_id,driver_id``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions import codec
-from kestrel.schemas import RIDE_MESSAGE_COLUMNS
+from kestrel.schemas import RIDE_COLUMNS, RIDE_MESSAGE_COLUMNS
 
 
 def parse_ride_lines(lines: DataFrame, text_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -49,3 +50,40 @@ def write_ride_lines(rides: DataFrame, path: str, compression: str = "gzip") ->
     """Write ride events as CSV ride files."""
     rides.select(codec.ride_line().alias("value")).write.mode("overwrite").option(
         "compression", compression).text(path)
+
+
+# Lines with nothing but white space (any Unicode white space) are no events.
+_BLANK = r"(?U)^\s*\z"
+_MAY_BE_EMPTY = ("end_time", "end_lon", "end_lat")
+
+
+def ride_file_lines(spark: SparkSession, path: str, streaming: bool = False,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """``file_name, line`` of the raw ride files at ``path``, plain or compressed.
+
+    Large plain files are read in parallel splits."""
+    reader = (spark.readStream if streaming else spark.read).option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.regexp_replace("value", r"\r\z", "").alias("line"))
+
+
+def ride_table_lines(files: DataFrame) -> DataFrame:
+    """``file_name, line`` of a table of whole ride files (``file_name, content``)."""
+    return files.select("file_name", F.explode(F.split("content", r"\r?\n", -1)).alias("line"))
+
+
+def parse_ride_files(lines: DataFrame) -> DataFrame:
+    """file_name, line, the eleven ride columns and ``valid`` for every line that is not blank.
+
+    A valid line has exactly eleven fields of the right form, each fitting its column; only
+    the end time and the end point may be empty.  Nothing is trimmed or unquoted."""
+    fields = codec.ride_file_fields(F.col("line"))
+    shaped = F.col("line").rlike(codec.RIDE_FILE_PATTERN)
+    text = F.split("line", ",", -1)
+    parsed = lines.where(~F.col("line").rlike(_BLANK)).select(
+        "file_name", "line", *[F.when(shaped, fields[c]).alias(c) for c in RIDE_COLUMNS], text.alias("_text"))
+    fits = F.lit(True)
+    for i, c in enumerate(RIDE_COLUMNS):
+        fits &= F.col(c).isNotNull() | ((F.get("_text", i) == "") if c in _MAY_BE_EMPTY else F.lit(False))
+    return parsed.withColumn("valid", F.coalesce(fits, F.lit(False))).drop("_text")

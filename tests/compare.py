@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("ride_events", "ride_topic", "mail_messages", "mail_archive", "text_lines")
+TABLES = ("ride_events", "ride_topic", "ride_arrivals", "ride_files", "mail_messages", "mail_archive", "text_lines")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
