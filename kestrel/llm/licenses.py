@@ -46,8 +46,9 @@ NAME = (rf"\b({'|'.join(sorted(LICENSE_OF, key=len, reverse=True))})"
         r"(?:(?: license)?(?: version| v|v)? ?([0-9])(?: ([0-9]))?)?(?![\p{L}\p{N}])")
 _GRANTED = "licensed|released|distributed|redistributed|published|available|provided|shared|offered|covered|issued|modify it|used"
 # What a notice says before the names, which may be several: "under the terms of the MIT or Apache license".
+# The repeats are possessive, so that Java runs them in a loop, however long a line is.
 NOTICE = (rf"(?:\b(?:{_GRANTED}) (?:under|by)|\bsubject to|\bgoverned by|\blicense identifier|^license)"
-          rf"(?:(?: (?:the|a|an|terms?|conditions|of|and|or|either|both|license))* {NAME})+")
+          rf"(?:(?: (?:the|a|an|terms?|conditions|of|and|or|either|both|license)\b)*+ {NAME})++")
 # Lines without these words hold no notice.
 _MAY_NAME = rf"(?i)licen[cs]e|\b(?:{_GRANTED})\s+(?:under|by)\b|subject to|governed by"
 # Headings under which the short licence texts are common; each text is known without one too.
