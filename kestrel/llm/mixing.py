@@ -39,11 +39,12 @@ def targets(sizes: DataFrame, weights: Sequence[float], most: float = 3.0) -> Da
     turn = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.row_number().over(order) - 1) % len(weights) + 1)
     capped = sizes.withColumn("weight", turn).withColumn("cap", most * F.col("source_size"))
     by_cap = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").isNull(), "source")
+    # Only what lies before a source in this order is capped when it is the first open one.
     so_far, all_rows = by_cap.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     left = (F.sum("source_size").over(all_rows) - F.coalesce(F.sum("cap").over(so_far), F.lit(0.0))) / (
         F.sum("weight").over(all_rows) - F.coalesce(F.sum("weight").over(so_far), F.lit(0.0)))
-    shared = capped.withColumn("level", left).withColumn("open", F.col("cap") > F.col("level") * F.col("weight"))
-    level = F.min(F.when(F.col("open"), F.struct(F.col("cap") / F.col("weight"), "level"))).over(all_rows)["level"]
+    shared = capped.withColumns({"level": left, "place": F.row_number().over(by_cap)})
+    level = F.min(F.when(F.col("cap") > F.col("level") * F.col("weight"), F.struct("place", "level"))).over(all_rows)["level"]
     return shared.select("source", "source_size",
                          F.least("cap", F.coalesce(level * F.col("weight"), F.col("cap"))).alias("target"))
 
@@ -66,14 +67,20 @@ class Mix:
     last: DataFrame
     level: int
 
+    def taken(self, docs: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+        """``row, source_size, target, copies``: how often the mix takes each row of ``docs``.
+
+        The row is a struct, so its columns may have any names."""
+        rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"))
+        extra = _prefix(self.level, _hash(F.col("id"))) < F.col("below")
+        last = self.last.select(F.col("of").alias("last_of"), "last")
+        found = (rows.join(self.sources, F.col("source").eqNullSafe(F.col("of")))
+                 .join(last, (F.col("id") == F.col("last")) & F.col("source").eqNullSafe(F.col("last_of")), "left"))
+        return found.select("row", "source_size", "target", (F.col("whole") + (F.coalesce(extra, F.lit(False)) | F.col("last").isNotNull()).cast("long")).alias("copies"))
+
     def copies(self, docs: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-        """Add ``source_size``, ``target`` and ``copies``, how often the mix takes each row."""
-        extra = _prefix(self.level, _hash(F.col(id_col))) < F.col("_below")
-        found = (docs.join(self.sources.withColumnsRenamed({"below": "_below", "whole": "_whole", "of": "_of"}),
-                           F.col(source_col).eqNullSafe(F.col("_of")))
-                 .join(self.last.select(F.col("last").alias("_last")), F.col(id_col) == F.col("_last"), "left"))
-        return found.select(*[docs[c] for c in docs.columns], "source_size", "target",
-                            (F.col("_whole") + (extra | F.col("_last").isNotNull()).cast("long")).alias("copies"))
+        """The rows with ``source_size``, ``target`` and ``copies``."""
+        return self.taken(docs, id_col, source_col).select("row.*", "source_size", "target", "copies")
 
 
 def sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -116,5 +123,5 @@ def plan(sized: DataFrame, weights: Sequence[float], id_col: str = "doc_id", sou
     miss = F.abs(F.col("size") - F.col("rest"))
     last = (rows.join(sources, own_source)
             .where((_prefix(level, _hash(F.col("id"))) >= F.col("below")) & (miss < F.col("rest")))
-            .groupBy("of").agg(F.min(F.struct(miss.alias("miss"), "id"))["id"].alias("last")).select("last"))
+            .groupBy("of").agg(F.min(F.struct(miss.alias("miss"), "id"))["id"].alias("last")))
     return Mix(sources.drop("rest"), stored(last, "mix-last"), level)
