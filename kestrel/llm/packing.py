@@ -11,22 +11,29 @@ Spark then numbers the pieces of each length and looks up their places in the pl
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kestrel.llm.common import stored
 
 # How the byte-level vocabulary splits text into the parts it encodes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+# The fast encoder gives up on much longer runs of white space.  Such a run is a part of its
+# own, without its last character if text follows.
+_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_BLANK = re.compile(rf"[{_BLANK}]{{1000,}}(?=\Z|{'|'.join(map(re.escape, SPECIAL))}|[{_BLANK}][^{_BLANK}])")
 
 
 @lru_cache(maxsize=1)
@@ -37,9 +44,24 @@ def encoder(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=1)
+def reference_encoder(file: str) -> Tokenizer:
+    """The same tokenizer, slower but without limits, from its JSON file."""
+    return Tokenizer.from_file(file)
+
+
 def token_ids(text: str, rank_file: str) -> np.ndarray:
-    """The ids of the whole text; a special token's string is that token."""
-    return encoder(rank_file).encode_to_numpy(text, allowed_special="all")
+    """The ids of the whole text; a special token's string is that token.
+
+    ``rank_file`` lies beside the tokenizer's JSON file of the same name."""
+    ids, done = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        ids.append(encoder(rank_file).encode_to_numpy(text[done:blank.start()], allowed_special="all"))
+        slow = reference_encoder(str(Path(rank_file).with_suffix(".json")))
+        ids.append(np.array(slow.encode(blank.group(), add_special_tokens=False).ids, np.uint32))
+        done = blank.end()
+    ids.append(encoder(rank_file).encode_to_numpy(text[done:], allowed_special="all"))
+    return np.concatenate(ids)
 
 
 def cut(tokens: int, capacity: int) -> list[tuple[int, int]]:
