@@ -24,12 +24,12 @@ FEATURES = 4096
 UNKNOWN = "und"
 PREDICTION = "lang string, score double, rejected boolean"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # also matches numerals such as a raised two
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
 def has_letter(text: str | None) -> bool:
-    return text is not None and _LETTER.search(text) is not None
+    return any(found[0].isalpha() for found in _LETTER.finditer(text or ""))
 
 
 def ngram_counts(text: str) -> np.ndarray:

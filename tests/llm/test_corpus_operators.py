@@ -8,6 +8,7 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm import chat, licenses, mixing, packing, spotsigs, topk
@@ -40,6 +41,35 @@ def test_mix_reaches_its_targets_and_caps(spark):
     assert mixing.plan(sized.limit(0), (5, 2, 1)).copies(sized.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [
+    {"a": 50, "b": 20}, {"a": 50, "b": 50, "c": 50, "d": 50}, {"a": 100, "b": 40, "c": 20}, {"a": 1, "b": 1000, "c": 1, "d": 9}, {"a": 0, "b": 7}, {"a": 5}])
+def test_targets_share_all_words(spark, sizes):
+    weights = dict(zip(sorted(sizes), [5, 2, 1] * 2))
+    want, open_sources = {}, set(sizes)
+    while True:  # cap one source after the other until no share is above its cap
+        level = (sum(sizes.values()) - sum(want.values())) / sum(weights[s] for s in open_sources)
+        over = [s for s in open_sources if level * weights[s] > 3 * sizes[s]]
+        if not over:
+            break
+        want |= {s: 3 * sizes[s] for s in over}
+        open_sources -= set(over)
+    want |= {s: level * weights[s] for s in open_sources}
+    frame = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    got = {r.source: r.target for r in mixing.targets(frame, (5, 2, 1)).collect()}
+    assert got == pytest.approx(want) and sum(got.values()) == pytest.approx(sum(sizes.values()))
+
+
+def test_sources_may_share_ids_and_documents_any_columns(spark):
+    rng = random.Random(3)
+    rows = [(i % 30, "w " * rng.randint(1, 9), "abc"[i // 30], 1, 2, 3, 4, 5) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target int, source_size int, copies int, below int, last int")
+    taken = mixing.plan(mixing.sizes(docs), (5, 2, 1)).taken(docs).collect()
+    assert Counter(tuple(r.row) for r in taken) == Counter(rows)
+    for source in "abc":
+        words = sum(r.row.text.count(" ") * r.copies for r in taken if r.row.source == source)
+        assert abs(words - next(r.target for r in taken if r.row.source == source)) <= 10
+
+
 def test_packing_uses_each_piece_once_and_few_sequences(spark):
     rng = random.Random(2)
     rows = [(i, min(int(rng.expovariate(1 / 30)) + 1, 100)) for i in range(3000)] + [(i, 33) for i in range(5000, 6000)] + [(1, 5), (1, 5)]
@@ -58,9 +88,11 @@ def test_token_ids_equal_the_tokenizer_files(spark):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
     ranks, reference = f"{folder}/byte_bpe_50k.tiktoken", Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    texts = ["", " a  b\n\n c ", "it's we'll", "é 漢字 🙂", "a <|endoftext|> b", "x" * 5000]
+    texts = ["", " a  b\n\n c ", "it's we'll", "é 漢字 🙂", "a <|endoftext|> b", "x" * 5000,
+             *["a" + blank * 3000 + end for blank in (" ", "\n", "\u00a0", " \t") for end in ("", "b", " b", "\nb", "<|endoftext|>")], " " * 2000 + "a" + "\n" * 1001 + " b"]
     for text in texts:
         assert packing.token_ids(text, ranks).tolist() == reference.encode(text, add_special_tokens=False).ids
+    assert len(packing.token_ids("a" + " \n" * 500_000 + "b", ranks)) == len(reference.encode("a" + " \n" * 500_000 + "b", add_special_tokens=False).ids)
     docs = spark.createDataFrame([(1, "word " * 25, "x"), (2, None, "x")], "doc_id long, text string, piece string")
     cut = [tuple(r)[:4] for r in packing.token_pieces(docs, ranks, capacity=10).orderBy("doc_id", "piece").collect()]
     total = len(packing.token_ids("word " * 25, ranks)) + 1
@@ -108,6 +140,12 @@ def test_notices_in_usual_wordings_name_their_licenses(spark):
     assert [found[i] for i in range(len(said))] == list(said.values())
 
 
+def test_endless_notices_do_no_harm(spark):
+    said = ["licensed under " + f"{word} " * 100_000 for word in ("the", "mit", "license", "mit or", "apache 2 0 and")]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(said)), "doc_id long, text string"), licenses.known_texts(spark)).collect()
+    assert {r.doc_id: r.notices for r in found} == {0: [], 1: ["MIT"], 2: [], 3: ["MIT"], 4: ["Apache-2.0"]}
+
+
 def test_license_texts_are_known_however_they_wrap(spark):
     from importlib.resources import files
     rows = []

@@ -36,6 +36,11 @@ def test_without_labelled_texts_every_language_is_unknown(spark):
     assert model.predict("some text") == ("und", 0.0, True)
 
 
+def test_numerals_are_no_letters():
+    assert not any(langid.has_letter(t) for t in (None, "", "12 _ 34", "\u00b2 \u00bd \u2167"))
+    assert langid.has_letter("\u00b2 \u00e9") and langid.has_letter("\u6f22")
+
+
 def test_grammar_weighs_the_words_around_an_insult():
     model = toxicity.ToxicityModel()
     kinds = lambda text: [kind for kind, _, _ in model.matches(text)]
