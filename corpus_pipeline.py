@@ -47,8 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as the weights of the sources ask for, or not at all."""
     prepare(spark)
-    taken = mixing.plan(mixing.sizes(docs), jobs.SOURCE_WEIGHTS).copies(docs.select("*")).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    taken = mixing.plan(mixing.sizes(docs), jobs.SOURCE_WEIGHTS).taken(docs).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
