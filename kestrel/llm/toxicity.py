@@ -174,27 +174,21 @@ def marking_stems(counts: list[tuple[str, int, int]], toxic_texts: int, clean_te
     return chosen
 
 
-def _longest_word(text: str) -> str:
-    return max(_WORD.findall(text.lower()), key=lambda w: (len(w), w), default="")
-
-
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", sample_per_label: int = 4000, max_stems: int = 5000) -> ToxicityModel:
     """Learn insult stems, their weights and the logistic fit from labelled texts.
 
     The model is fitted to at most ``sample_per_label`` toxic and as many clean texts,
-    chosen by a hash of the id, and learns from the ``max_stems`` likeliest stems.  Texts
-    that share their longest word count as copies, and one of them is kept, so that a text
-    copied a thousand times teaches nothing twice.  Null labels and null texts are
+    chosen by a hash of the id, and learns from the ``max_stems`` likeliest stems.  Of equal
+    texts one is kept, so that a text copied a thousand times teaches nothing twice.  Null labels and null texts are
     skipped; without toxic or without clean texts the starting grammar stays."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
     chosen = (sample_by_hash(known.where("toxic = 1"), "id", sample_per_label)
               .union(sample_by_hash(known.where("toxic = 0"), "id", sample_per_label)))
-    longest = F.pandas_udf(lambda texts: texts.map(_longest_word), "string")
     sample = stored(docs.where(F.col(text_col).isNotNull())
                     .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-                    .join(F.broadcast(chosen), "id").withColumn("longest", longest("text"))
-                    .groupBy("longest", "toxic").agg(F.min_by("text", "id").alias("text")), "toxicity-sample")
+                    .join(F.broadcast(chosen), "id").groupBy(F.sha2("text", 256).alias("copy"), "toxic")
+                    .agg(F.first("text").alias("text")), "toxicity-sample")
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return ToxicityModel()
