@@ -138,3 +138,12 @@ def hourly_ride_demand(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
     events = ride_event_cells(rides, grid).filter(F.col("event_time").isNotNull() & F.col("event_cell").isNotNull())
     return events.groupBy(F.col("event_cell").alias("cell"), F.date_trunc("hour", "event_time").alias("hour_start")).agg(
         F.count_if("is_start").alias("pickups"), F.count_if(~F.col("is_start")).alias("dropoffs"))
+
+
+def trip_flows(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
+    """from_cell, to_cell, trips, mean_minutes of the finished trips between grid cells."""
+    trips = rides.where("not is_start and end_time is not null").select(
+        geo.cell(F.col("start_lon"), F.col("start_lat"), grid).alias("from_cell"), geo.dest_cell(grid).alias("to_cell"),
+        geo.trip_minutes(F.col("start_time"), F.col("end_time")).alias("minutes"))
+    return trips.where("from_cell is not null and to_cell is not null").groupBy("from_cell", "to_cell").agg(
+        F.count("*").alias("trips"), F.avg("minutes").alias("mean_minutes"))

@@ -59,7 +59,12 @@ JOBS = {
     "upsert_ride_events": rides.upsert_ride_events,
     "long_ride_alerts": alerts.long_ride_alerts,
     "stream_popular_places_late_output": alerts.stream_popular_places_late_output,
+    "driver_shifts": alerts.driver_shifts,
+    "trip_flows": rides.trip_flows,
+    "adaptive_places": rides.adaptive_places,
+    "unusual_ride_demand": rides.unusual_ride_demand,
     # travel-time models
+    "fading_travel_time_model": prediction.fading_travel_time_model,
     "fit_travel_models": prediction.fit_travel_models,
     "predict_travel_time": prediction.predict_travel_time,
     "predict_travel_time_batch": prediction.predict_travel_time_batch,

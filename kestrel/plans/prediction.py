@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.functions.geo import NYC, Grid
 from kestrel.operators import messages as msg
 from kestrel.operators import prediction as ops
+from kestrel.operators.fading import predict_fading
 from kestrel.schemas import RIDE_COLUMNS, RIDE_EVENT
 from kestrel.session import fresh_dir, prepare
 from kestrel.sinks import topic as topic_sink
@@ -92,3 +93,9 @@ def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_table(accuracy, fresh_dir(spark, "prediction_accuracy"))
     finally:
         _release(cached)
+
+
+def fading_travel_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ride_id, start_time, dest_cell, predicted_minutes: every pickup by the current pace of
+    traffic to its destination cell; written as a table."""
+    return write_table(predict_fading(_rides(spark, data_dir)), fresh_dir(spark, "fading_travel_time_model"))

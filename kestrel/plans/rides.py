@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.geo import NYC, Grid
-from kestrel.operators import lateness
+from kestrel.operators import demand, lateness, places
 from kestrel.operators import messages as msg
 from kestrel.operators import rides as ops
 from kestrel.schemas import RIDE_COLUMNS, RIDE_EVENT
@@ -160,6 +160,30 @@ def hourly_ride_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hourly_ride_demand(_rides(spark, data_dir))
 
 
+def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """from_cell, to_cell, trips, mean_minutes: how many trips run between which cells."""
+    return ops.trip_flows(_rides(spark, data_dir))
+
+
+def adaptive_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """level, square_col, square_row, n: the city in places with enough events each, small
+    where rides are dense and large where they are rare."""
+    return places.adaptive_places(_rides(spark, data_dir))
+
+
+def add_hourly_counts(rides: DataFrame, out: str, name: str) -> DataFrame:
+    """Store the hourly counts of some more ride events, such as a day's, below ``out``, and
+    return all that are stored.  Adding the same ``name`` again replaces its part."""
+    demand.hourly_counts(rides).write.mode("overwrite").parquet(f"{out}/part={name}")
+    return rides.sparkSession.read.parquet(out).select(*demand.KEYS, "n")
+
+
+def unusual_ride_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """is_start, cell, hour_start, n, expected, excess: hours in which a cell had far more
+    pickups or drop-offs than usual for that hour of the day."""
+    return demand.unusual_demand(add_hourly_counts(_rides(spark, data_dir), fresh_dir(spark, "hourly_counts"), "history"))
+
+
 # -- idempotent merge ----------------------------------------------------------------
 
 RIDE_KEY = ["ride_id", "is_start"]

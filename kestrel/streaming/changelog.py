@@ -23,9 +23,12 @@ def changes_writer(path: str):
 
 
 def current_totals(spark: SparkSession, path: str, keys: list[str], values: list[str],
-                   snapshot: str | None = None) -> DataFrame:
-    """The latest values of every key across all stored batches (and ``snapshot``)."""
+                   snapshot: str | None = None, before: int | None = None) -> DataFrame:
+    """The latest values of every key across all stored batches (and ``snapshot``), or
+    across those ``before`` a batch."""
     changes = spark.read.parquet(path)
+    if before is not None:
+        changes = changes.filter(F.col("batch") < before)
     if snapshot:
         base = spark.read.parquet(snapshot)
         upto = base.agg(F.max("batch")).first()[0]
