@@ -142,3 +142,10 @@ def test_thread_roots_with_cycles_and_long_chains(spark):
     assert got["<c39>"] == ("<r>", 40) and got["<z>"] == (None, None) and got["<m>"] == ("<r>", 3)
     sizes = {r["root_id"]: (r["mails"], r["max_depth"]) for r in threads.thread_sizes(df).collect()}
     assert sizes["<r>"] == (42, 40) and sizes["<s>"] == (1, 0)
+
+
+def test_cleaned_mails_keep_everybody_but_bots(spark):
+    df = mails(spark, [("<1>", "2015-01-01-00:00:00", "A <a@x>", "null"), ("<2>", "not a time", f"Bot <{BOT}>", "null"), ("<3>", "2015-01-01-00:00:00", BOT, ""),
+                       ("<4>", "2015-01-01-00:00:00", None, "<1>"), ("<5>", "2015-01-01-00:00:00", f"Bot <{BOT.upper()}>", None)])
+    assert {r.message_id: (r.sender, r.reply_to) for r in ops.mails_without_bots(df).collect()} == {
+        "<1>": ("a@x", "null"), "<3>": ("", ""), "<4>": (None, "<1>"), "<5>": (BOT.upper(), None)}

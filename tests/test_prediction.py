@@ -1,15 +1,18 @@
 """Travel-time models: the integer formula, batch replay against a brute-force
 replay, and the stream (with a restart) against the batch."""
 
+import datetime as dt
 import os
 from collections import defaultdict
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from kestrel.operators import messages
 from kestrel.operators import prediction as ops
 from kestrel.plans.prediction import predict_to
-from kestrel.schemas import RIDE_COLUMNS
+from kestrel.schemas import RIDE_COLUMNS, RIDE_EVENT
 from kestrel.sources.tables import read_table
 
 
@@ -45,6 +48,40 @@ def brute_force(terms_rows):
     return out
 
 
+TO = (-73.95703125, 40.751953125)  # both are whole numbers of 1/512 degrees
+
+
+def made_up_trip(number, start, minutes, steps):
+    """A ride that begins ``steps`` times 1/256 degrees west and 4/256 south of its end."""
+    begin = dt.datetime(2025, 3, 7, tzinfo=dt.timezone.utc)
+    end = None if start or minutes is None else begin + dt.timedelta(minutes=minutes)
+    return (number, start, begin, end, TO[0] - steps / 256, TO[1] - steps / 64, *TO, 1, 7, 8)
+
+
+def test_two_trips_fix_the_line(spark):
+    # 1768 m in 10 minutes and 3537 m in 16; unfinished rides teach nothing
+    rides = spark.createDataFrame([made_up_trip(1, False, 10, 1), made_up_trip(2, False, 16, 2), made_up_trip(3, True, None, 3), made_up_trip(4, False, None, 3)], RIDE_EVENT)
+    (model,) = ops.fit_travel_models(rides).collect()
+    assert (model.cell, model.sector, model.n) == (171 + 300 * 150, 0, 2)
+    assert [int(v) for v in (model.sum_x, model.sum_y, model.sum_xx, model.sum_xy)] == [5305, 26, 1768 ** 2 + 3537 ** 2, 17680 + 56592]
+    assert model.slope == pytest.approx(6 / 1769) and model.intercept == pytest.approx(10 - 1768 * 6 / 1769)
+
+
+def test_errors_are_predicted_minus_actual_minutes(spark):
+    starts = spark.createDataFrame([made_up_trip(n, True, None, 1) for n in (1, 1, 2, 3, 4)], RIDE_EVENT)
+    predictions = starts.withColumn("predicted_minutes", F.expr("case ride_id when 1 then 12 when 2 then 5 when 3 then 7 end").cast("long"))
+    rides = spark.createDataFrame([made_up_trip(1, False, 10, 1), made_up_trip(1, False, 10, 1), made_up_trip(2, False, 9, 1), made_up_trip(3, False, None, 1), made_up_trip(4, False, 9, 1)], RIDE_EVENT)
+    (found,) = ops.prediction_accuracy(predictions, rides).collect()
+    assert tuple(found) == (171 + 300 * 150, 2, -1.0, 3.0)  # +2 and -4; ride 3 has no end and ride 4 no prediction
+
+
+def test_prediction_messages(spark):
+    rides = spark.createDataFrame([made_up_trip(1, True, None, 0), made_up_trip(2, True, None, 0)], RIDE_EVENT)
+    predictions = rides.withColumn("predicted_minutes", F.when(F.col("ride_id") == 1, F.lit(13)))
+    text = "Prediction{ride={%d,true,1741305600000,,-73.95703,40.751953,-73.95703,40.751953}, predictedTimeTravelInMinutes=%d}"
+    assert sorted(bytes(r.value).decode() for r in messages.prediction_messages(predictions).collect()) == [text % (1, 13), text % (2, -1)]
+
+
 def test_formula_holds_for_very_many_trips(spark):
     trips = 10**11  # half over 1 km in 10 minutes, half over 3 km in 30
     sums = [trips, 2000 * trips, 20 * trips, 5_000_000 * trips, 50_000 * trips]

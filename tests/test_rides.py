@@ -86,3 +86,23 @@ def test_popular_place_records_zone(spark):
     assert utc["process_s"] == ny["process_s"] == 1741305600
     assert utc["process_time"] == dt.datetime(2025, 3, 7, 0, 0)
     assert ny["process_time"] == dt.datetime(2025, 3, 6, 19, 0)
+
+
+def test_event_cells_and_hourly_demand(spark):
+    rows = [event(1, True, 3599, None, IN, OUT), event(2, True, 0, None, IN, IN), event(2, False, 0, 3600, OUT, IN), event(3, False, 0, None, IN, IN), event(4, True, 0, None, OUT, IN)]
+    df = spark.createDataFrame(rows, RIDE_EVENT)
+    # IN lies in column 150 and row 145 of 300 columns.
+    cells = {(r.ride_id, r.is_start): (r.event_cell, r.dest_cell) for r in ops.ride_event_cells(df).collect()}
+    assert cells == {(1, True): (43650, None), (2, True): (43650, 43650), (2, False): (43650, 43650), (3, False): (43650, 43650), (4, True): (None, 43650)}
+    centre = ops.ride_event_cells(df).where("ride_id = 2").first()
+    assert (round(centre.center_lon, 4), round(centre.center_lat, 4)) == (-73.999, 40.741)
+    demand = sorted(tuple(r) for r in ops.hourly_ride_demand(df).collect())
+    assert demand == [(43650, dt.datetime(2025, 3, 7, 0), 2, 0), (43650, dt.datetime(2025, 3, 7, 1), 0, 1)]
+
+
+def test_flows_have_a_direction(spark):
+    there = (-73.95, 40.75)
+    rows = [event(1, False, 0, 600, IN, there), event(1, False, 0, 600, IN, there), event(2, False, 0, 1259, IN, there), event(3, False, 0, -90, there, IN),
+            event(4, False, 0, None, IN, there), event(5, True, 0, None, IN, there), event(6, False, 0, 60, OUT, there)]
+    flows = {(r.from_cell, r.to_cell): (r.trips, r.mean_minutes) for r in ops.trip_flows(spark.createDataFrame(rows, RIDE_EVENT)).collect()}
+    assert sorted(flows.values()) == [(1, -1.0), (3, 40 / 3)] and len({frozenset(pair) for pair in flows}) == 1
