@@ -43,13 +43,13 @@ def thread_roots(mails: DataFrame) -> DataFrame:
         F.when(F.col("parent").isNull(), F.col("message_id")).alias("root"),
         F.when(F.col("parent").isNull(), F.lit(0)).alias("depth"),
     ).checkpoint()
-    open_before = state.filter(F.col("root").isNull()).count()
+    # Ids whose root is known are never written again; each round adds its own.
+    done, todo = state.filter(F.col("root").isNotNull()), state.filter(F.col("root").isNull())
+    open_before = todo.count()
     while open_before:
-        done = state.filter(F.col("root").isNotNull())
-        todo = state.filter(F.col("root").isNull()).alias("t")
-        anc = state.select(F.col("id").alias("a_id"), F.col("up").alias("a_up"), F.col("d").alias("a_d"),
-                           F.col("root").alias("a_root"), F.col("depth").alias("a_depth"))
-        step = todo.join(anc, F.col("t.up") == F.col("a_id"))
+        anc = done.unionByName(todo).select(F.col("id").alias("a_id"), F.col("up").alias("a_up"), F.col("d").alias("a_d"),
+                                            F.col("root").alias("a_root"), F.col("depth").alias("a_depth"))
+        step = todo.alias("t").join(anc, F.col("t.up") == F.col("a_id"))
         finished = F.col("a_root").isNotNull()
         moved = step.select(
             F.col("id"),
@@ -57,12 +57,14 @@ def thread_roots(mails: DataFrame) -> DataFrame:
             F.when(finished, F.lit(None).cast("int")).otherwise(F.col("d") + F.col("a_d")).alias("d"),
             F.when(finished, F.col("a_root")).alias("root"),
             F.when(finished, F.col("d") + F.col("a_depth")).alias("depth"),
-        )
-        state = done.unionByName(moved).checkpoint()
-        open_now = state.filter(F.col("root").isNull()).count()
+        ).checkpoint()
+        done = done.unionByName(moved.filter(F.col("root").isNotNull()))
+        todo = moved.filter(F.col("root").isNull())
+        open_now = todo.count()
         if open_now == open_before:
             break  # the rest lie on or below a cycle
         open_before = open_now
+    state = done.unionByName(todo)
     return state.select(F.col("id").alias("message_id"), F.col("root").alias("root_id"),
                         F.col("depth").cast("int").alias("depth"))
 
