@@ -70,12 +70,15 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
 
 
 def _meeting_points(sets: DataFrame, at_least: float) -> DataFrame:
-    """``partition, signature, node, size, rank``: where each set can meet similar ones.
+    """``partition, signature, node, size, rank, early``: where each set can meet similar ones.
 
     Two sets that are alike enough share one of their rarest signatures: of ``size``
-    signatures, all but the commonest ``at_least * size`` and one more need a look.  Those
-    that no other set has come first and lead nowhere, so most texts have no row at all.
-    Similar sets lie in the same size partition or in neighbouring ones; a set also
+    signatures, all but the commonest ``at_least * size`` and one more need a look.  In the
+    smaller set of the two (either, if they are equal in size) it is one of still fewer, which
+    are marked ``early``, since more of that set must be shared.  A passage that many
+    short texts have in common is therefore no meeting point unless the texts are alike.
+    Signatures that no other set has come first and lead nowhere, so most texts have no row
+    at all.  Similar sets lie in the same size partition or in neighbouring ones; a set also
     visits the partition below its own."""
     entries = sets.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
     shared = entries.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1")
@@ -83,8 +86,19 @@ def _meeting_points(sets: DataFrame, at_least: float) -> DataFrame:
     alone = F.col("size") - F.count("*").over(own)
     ranked = entries.join(shared, "signature").withColumn("rank", alone + F.row_number().over(own.orderBy("sets", "signature")))
     partition = F.floor(F.log(F.col("size").cast("double")) / -math.log(at_least) + 1e-9)
-    return (ranked.where(F.col("rank") <= F.col("size") - F.ceil(at_least * F.col("size") - 1e-9) + 1)
-            .select(F.explode(F.array(partition, partition - 1)).alias("partition"), "signature", "node", "size", "rank"))
+    within = lambda share: F.col("rank") <= F.col("size") - F.ceil(share * F.col("size") - 1e-9) + 1
+    return (ranked.where(within(at_least))
+            .select(F.explode(F.array(partition, partition - 1)).alias("partition"), "signature", "node", "size", "rank",
+                    within(2 * at_least / (1 + at_least)).alias("early")))
+
+
+def _can_be_alike(a: str, b: str, at_least: float) -> Column:
+    """Whether sets that meet at a point can be alike: its rank leaves room for the overlap
+    that their sizes ask for, and it comes early in the smaller one."""
+    size_a, size_b, rank_a, rank_b = (F.col(f"{side}.{name}") for name in ("size", "rank") for side in (a, b))
+    ahead = 1 + F.least(size_a - rank_a, size_b - rank_b)
+    return ((ahead >= at_least / (1 + at_least) * (size_a + size_b) - 1e-9)
+            & ((F.col(f"{a}.early") & (size_a <= size_b)) | (F.col(f"{b}.early") & (size_b <= size_a))))
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, at_least: float) -> DataFrame:
@@ -99,7 +113,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links between texts whose likeness is ``at_least`` (below 1) or more, itself included.
 
     Texts with equal signatures, such as null and empty ones, are one class.  No link is
-    lost: sets that meet are first compared with one set per meeting point, which joins
+    lost: sets that meet are first compared with two sets per meeting point, which joins
     large families of copies in a linear number of comparisons, and then with each set
     that is not yet in the same class."""
     marked = stored(docs.select(F.col(id_col).alias("id"), signatures(F.col(text_col)).alias("signatures"))
@@ -109,19 +123,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     points = stored(_meeting_points(sets, at_least), "meeting-points")
     place = ["partition", "signature"]
 
-    hubs = points.groupBy(*place).agg(F.min("node").alias("b"))
-    near_hubs = stored(_alike(points.join(hubs, place).where("node != b").select(F.col("node").alias("a"), "b"), sets, at_least), "links-to-hubs")
+    member = F.struct("node", "size", "rank", "early")
+    hubs = points.where("early").groupBy(*place).agg(F.array_distinct(F.array(F.min(member), F.max(member))).alias("hubs"))
+    to_hubs = (points.alias("a").join(hubs, place).select("a.*", F.explode("hubs").alias("b"))
+               .select(F.struct("node", "size", "rank", "early").alias("a"), "b"))
+    near_hubs = stored(_alike(to_hubs.where((F.col("a.node") != F.col("b.node")) & _can_be_alike("a", "b", at_least))
+                              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), sets, at_least), "links-to-hubs")
     classes = connected_components(near_hubs)
     classed = points.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = classed.groupBy(*place).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    mixed = (classed.groupBy(*place).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("early").alias("early"))
+             .where("early and low != high"))
     open_points = stored(classed.join(mixed, place, "left_semi"), "open-meeting-points")
-    a, b = open_points.alias("a"), open_points.alias("b")
-    # Even if all that follows the common signature were shared too, the overlap must suffice.
-    ahead = 1 + F.least(F.col("a.size") - F.col("a.rank"), F.col("b.size") - F.col("b.rank"))
-    enough = at_least / (1 + at_least) * (F.col("a.size") + F.col("b.size")) - 1e-9
+    a, b = open_points.where("early").alias("a"), open_points.alias("b")
     left = a.join(b, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in place]).where(
-        (F.col("a.component") < F.col("b.component")) & (ahead >= enough))
-    others = _alike(left.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), sets, at_least)
+        (F.col("a.component") != F.col("b.component")) & _can_be_alike("a", "b", at_least))
+    others = _alike(left.select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")), sets, at_least)
 
     linked = connected_components(near_hubs.union(others))
     named = sets.select("node", "first").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
