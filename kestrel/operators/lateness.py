@@ -12,13 +12,17 @@ the chunk table (one row per chunk), and a running maximum inside each chunk.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import geo
+from kestrel.operators.scan import running
 from kestrel.schemas import RIDE_COLUMNS
 
 CHUNK_ROWS = 1_000_000
+DELAYS = (0, 15, 60, 300, 900, 3_600, 21_600, 86_400)  # seconds
 
 
 def windows_closed(t_ms, mark_ms, slide_ms: int, per_event: int):
@@ -54,3 +58,19 @@ def late_events(events: DataFrame, delay_ms: int = 15_000, size_ms: int = 900_00
         F.timestamp_millis(mark).alias("watermark"), closed.alias("windows_closed"))
     return out.filter(F.col("windows_closed") > 0).withColumn(
         "dropped", F.col("windows_closed") == F.lit(per_event))
+
+
+def watermark_losses(arrivals: DataFrame, delays: Sequence[int] = DELAYS) -> DataFrame:
+    """delay_seconds, late_events, late_share: the events that a watermark with each allowed
+    delay would find late, and their share of all events (null if there are none).
+
+    ``arrivals`` are ride events with ``arrived_at`` and a unique ``arrival_id``, which give
+    the order of arrival.  An event lags by the distance to the largest event time before
+    it.  Repeated events count again; events without an event time are left out."""
+    event_time = geo.event_time(F.col("is_start"), F.col("start_time"), F.col("end_time"))
+    timed = arrivals.select("arrived_at", "arrival_id", F.unix_micros(event_time).alias("t")).where("t is not null")
+    lag = F.col("seen") - F.col("t")
+    late = [F.count_if(lag > delay * 1_000_000).alias(f"late_{delay}") for delay in delays]
+    counts = running(timed, [], ["arrived_at", "arrival_id"], {"seen": ("max", F.col("t"))}).agg(F.count("*").alias("events"), *late)
+    by_delay = F.array(*[F.struct(F.lit(delay).alias("delay_seconds"), F.col(f"late_{delay}").alias("late_events")) for delay in delays])
+    return counts.select("events", F.inline(by_delay)).select("delay_seconds", "late_events", F.try_divide("late_events", "events").alias("late_share"))

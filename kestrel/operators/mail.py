@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.mail import DEFAULT_BOTS, fail_on_sent_at, is_bot, is_valid_sent_at, month_or_fail, sender_address
@@ -75,6 +75,21 @@ def sender_activity_spans(mails: DataFrame, bots: Iterable[str] = DEFAULT_BOTS)
         F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).alias("n"))
 
 
+def newcomer_retention(mails: DataFrame, bots: Iterable[str] = DEFAULT_BOTS) -> DataFrame:
+    """first_month, months_later, newcomers, active: how many of the addresses that first
+    wrote in a month still wrote that many months later.
+
+    Months in which none of them wrote have no row.  An address is reduced to the months
+    in which it wrote before anything else happens, so a busy one weighs no more."""
+    written = drop_bots_by_month(mails, bots).groupBy("sender").agg(F.collect_set("month").alias("months"))
+    active = (written.select(F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
+              .groupBy("first_month", "month").agg(F.count("*").alias("active")))
+    number = lambda month: F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+    newcomers = F.max(F.when(F.col("month") == F.col("first_month"), F.col("active"))).over(Window.partitionBy("first_month"))
+    return active.select("first_month", (number("month") - number("first_month")).alias("months_later"),
+                         newcomers.alias("newcomers"), "active")
+
+
 def monthly_max_counts(mails: DataFrame, bots: Iterable[str] = DEFAULT_BOTS) -> DataFrame:
     """month and max_count, the most mails any one non-bot address sent that month."""
     return (monthly_address_counts(mails, bots)

@@ -33,6 +33,8 @@ JOBS = {
     "thread_sizes": mail.thread_sizes,
     "reply_graph_rank": mail.reply_graph_rank,
     "thread_response_times": mail.thread_response_times,
+    "newcomer_retention": mail.newcomer_retention,
+    "monthly_key_terms": mail.monthly_key_terms,
     "approx_distinct_senders_per_month": mail.approx_distinct_senders_per_month,
     "streaming_monthly_mail_counts": streams.streaming_monthly_mail_counts,
     # raw archives
@@ -61,6 +63,8 @@ JOBS = {
     "stream_popular_places_late_output": alerts.stream_popular_places_late_output,
     "driver_shifts": alerts.driver_shifts,
     "trip_flows": rides.trip_flows,
+    "cab_waits": rides.cab_waits,
+    "watermark_losses": rides.watermark_losses,
     "adaptive_places": rides.adaptive_places,
     "unusual_ride_demand": rides.unusual_ride_demand,
     # travel-time models

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import mail as ops
-from kestrel.operators import ranking, responses, threads
+from kestrel.operators import ranking, responses, terms, threads
 from kestrel.session import fresh_dir, prepare
 from kestrel.sinks.tables import write_table
 from kestrel.sources.tables import read_table
@@ -114,3 +114,13 @@ def reply_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def thread_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """month, openers, answered, median_minutes of the first answer from somebody else."""
     return responses.thread_response_times(_mails(spark, data_dir))
+
+
+def newcomer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """first_month, months_later, newcomers, active: how many newcomers keep writing."""
+    return ops.newcomer_retention(_mails(spark, data_dir))
+
+
+def monthly_key_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """month, rank, word, mails, score: the 20 words that most set each month apart."""
+    return terms.monthly_key_terms(_mails(spark, data_dir))

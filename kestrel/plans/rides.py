@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.geo import NYC, Grid
-from kestrel.operators import demand, lateness, places
+from kestrel.operators import demand, lateness, places, waits
 from kestrel.operators import messages as msg
 from kestrel.operators import rides as ops
 from kestrel.schemas import RIDE_COLUMNS, RIDE_EVENT
@@ -165,6 +165,17 @@ def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.trip_flows(_rides(spark, data_dir))
 
 
+def cab_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """cell, runs, mean_wait_minutes, mean_empty_km: how cabs fare after a drop-off there."""
+    return waits.cab_waits(_rides(spark, data_dir))
+
+
+def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """delay_seconds, late_events, late_share: what each watermark delay would lose."""
+    prepare(spark)
+    return lateness.watermark_losses(read_table(spark, data_dir, "ride_arrivals"))
+
+
 def adaptive_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """level, square_col, square_row, n: the city in places with enough events each, small
     where rides are dense and large where they are rare."""

@@ -1,5 +1,6 @@
 """Ranks, response times and running totals against direct computations (mails are made up)."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -8,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators.mail import newcomer_retention
 from kestrel.operators.ranking import reply_rank
 from kestrel.operators.responses import thread_response_times
 from kestrel.operators.scan import running
+from kestrel.operators.terms import monthly_key_terms
 from kestrel.schemas import MAIL
 
 
@@ -80,3 +83,31 @@ def test_running_totals_cross_ranges(spark):
         if v is not None:
             known.append(v)
     assert Counter(tuple(r) for r in got) == want
+
+
+def mail(month, sender, body=""):
+    return ("m", f"{month}-05-10:00:00", sender, "s", body, None)
+
+
+def test_newcomers_are_followed_over_the_turn_of_the_year(spark):
+    mails = [mail("2024-11", "A <a@x>"), mail("2024-11", "A <a@x>"), mail("2025-01", "Other <a@x>"), mail("2024-11", None), mail("2024-12", None),
+             mail("2024-12", "no address"), mail("2025-12", "<b@x>"), mail("2024-10", "Bot <bot@x>")]
+    for rows in (mails, mails * 2):
+        found = newcomer_retention(spark.createDataFrame(rows, MAIL), bots=["bot@x"]).collect()
+        assert sorted(tuple(r) for r in found) == [("2024-11", 0, 2, 2), ("2024-11", 1, 2, 1), ("2024-11", 2, 2, 1), ("2024-12", 0, 1, 1), ("2025-12", 0, 1, 1)]
+    assert newcomer_retention(spark.createDataFrame([], MAIL)).count() == 0
+
+
+def test_key_terms_set_a_month_apart(spark):
+    mails = [mail("2024-01", "<a@x>", "Join the JOIN, join"), mail("2024-01", "<a@x>", "join the b"), mail("2024-01", None, None), mail("2024-01", "<a@x>"),
+             mail("2024-02", "<a@x>", "the a"), mail("2024-02", "<a@x>", "the z"), mail("2024-02", "Bot <bot@x>", "join bot")]
+    found = monthly_key_terms(spark.createDataFrame(mails, MAIL), k=2, bots=["bot@x"]).collect()
+    # Four of six mails are of January, so 4/3 of the two mails with "join" are expected there.
+    score = lambda m, e: m * math.log(m / e) - m + e
+    want = [("2024-01", 1, "join", 2, score(2, 4 / 3)), ("2024-01", 2, "b", 1, score(1, 2 / 3)),
+            ("2024-02", 1, "a", 1, score(1, 1 / 3)), ("2024-02", 2, "z", 1, score(1, 1 / 3))]
+    assert [tuple(r)[:4] for r in sorted(found)] == [w[:4] for w in want]
+    assert [r.score for r in sorted(found)] == pytest.approx([w[4] for w in want])
+    assert monthly_key_terms(spark.createDataFrame([], MAIL)).count() == 0
+    with pytest.raises(Exception, match="invalid sent_at"):
+        monthly_key_terms(spark.createDataFrame([("m", "2024-13-01-00:00:00", "Bot <bot@x>", "", "", None)], MAIL), bots=["bot@x"]).collect()

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.demand import unusual_demand
 from kestrel.operators.fading import predict_fading
+from kestrel.operators.lateness import watermark_losses
 from kestrel.operators.places import adaptive_places
+from kestrel.operators.waits import cab_waits
 from kestrel.plans.rides import add_hourly_counts
 from kestrel.schemas import RIDE_EVENT
 from kestrel.streaming.shifts import run_shifts
@@ -133,3 +135,27 @@ def test_places_hold_enough_events_and_each_event_once(spark):
         got = {(r.level, r.square_col, r.square_row): r.n for r in adaptive_places(frame, share).collect()}
         assert got == want and sum(got.values()) == len(cells)
     assert adaptive_places(frame.limit(0)).count() == 0
+
+
+def test_cabs_wait_from_a_drop_off_to_the_next_pickup(spark):
+    here, there, outside = (-73.949, 40.751), (-73.949, 40.761), (0.0, 0.0)
+    ride = lambda number, start, begin, end=None, at=here, to=here: event(number, start, begin, end, at, to)
+    rides = [ride(1, True, 0), ride(1, False, 0, 10), ride(2, True, 10, at=there), ride(2, False, 10, 20),  # a pickup in the same minute
+             ride(3, True, 140), ride(3, False, 140, 150),  # exactly two hours later
+             ride(4, True, 271), ride(4, False, 271, 280, to=outside),  # after a break, then ends outside
+             ride(5, True, 285), ride(5, False, 285, None), ride(6, True, 290)]  # a drop-off without a time
+    for rows in (rides, rides[::-1] * 2):
+        (found,) = cab_waits(spark.createDataFrame(rows, RIDE_EVENT)).collect()
+        assert (found.cell, found.runs) == (175 + 300 * 150, 2)
+        assert found.mean_wait_minutes == pytest.approx((0 + 120) / 2)
+        assert found.mean_empty_km == pytest.approx(0.01 * 111.195 / 2, rel=1e-3)
+    assert cab_waits(spark.createDataFrame([], RIDE_EVENT)).count() == 0
+
+
+def test_watermark_losses_follow_the_order_of_arrival(spark):
+    seconds = [100, 85, 84, None, 200, 100, 300]  # lags: 0, 15, 16, skipped, 0, 100, 0
+    rows = [(i, minute(i // 2), True, None if s is None else minute(s / 60), None) for i, s in enumerate(seconds)]
+    schema = "arrival_id long, arrived_at timestamp, is_start boolean, start_time timestamp, end_time timestamp"
+    found = watermark_losses(spark.createDataFrame(rows[::-1], schema), [0, 15, 60, 100]).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 3, 3 / 6), (15, 2, 2 / 6), (60, 1, 1 / 6), (100, 0, 0.0)]
+    assert {tuple(r) for r in watermark_losses(spark.createDataFrame([], schema), [0, 15]).collect()} == {(0, 0, None), (15, 0, None)}
