@@ -65,10 +65,11 @@ def predict_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, sxy: Colum
     return F.when(d != 0, geo.int_div(num, d))
 
 
-def learned_sums(rides: DataFrame, grid: Grid = NYC, earlier: DataFrame | None = None) -> DataFrame:
-    """cell, sector and the five exact sums over the finished trips of ``rides``, added to
-    the ``earlier`` ones."""
-    terms = (with_trip_terms(rides, grid).filter("learns and sector is not null and t_ms is not null")
+def learned_sums(trips: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """cell, sector and the five exact sums over the finished trips, added to the ``earlier``
+    ones.  ``trips`` are events with their trip terms, such as the frame that
+    ``predict_travel_time_batch`` persists."""
+    terms = (trips.filter("learns and sector is not null and t_ms is not null")
              .select("cell", "sector", *_terms()))
     if earlier is not None:
         terms = terms.unionByName(earlier)
@@ -113,7 +114,9 @@ def predict_travel_time_batch(rides: DataFrame, grid: Grid = NYC, partitions: in
 
     The range-partitioned events are persisted, so both uses see the same
     partition numbers (a lost block is recomputed from the same range shuffle).
-    The persisted frame is appended to ``cached`` for the caller to release.
+    The persisted frame is appended to ``cached`` for the caller to release; until then
+    ``learned_sums`` can read it.  Rows are shuffled and persisted with x and y only: the
+    five wide terms are made where they are summed.
     """
     keep = keep or rides.columns
     spark = rides.sparkSession
@@ -128,7 +131,7 @@ def predict_travel_time_batch(rides: DataFrame, grid: Grid = NYC, partitions: in
     terms = ev.filter(keyed | F.col("is_start")).select(
         F.when(keyed, F.col("cell")).otherwise(spread).alias("cell"),
         F.when(keyed, F.col("sector")).otherwise(F.lit(0)).alias("sector"),
-        keyed.alias("keyed"), *order, "x", *_terms(),
+        keyed.alias("keyed"), *order, "x", "y", "learns",
         *[c for c in keep if c not in ("ride_id", "is_start")])
     ranged = (terms.repartitionByRange(parts, "cell", "sector", *order)
               .withColumn("part", F.spark_partition_id())
@@ -136,7 +139,7 @@ def predict_travel_time_batch(rides: DataFrame, grid: Grid = NYC, partitions: in
     if cached is not None:
         cached.append(ranged)
     key = ["part", "cell", "sector"]
-    per_part = ranged.groupBy(*key).agg(*[F.sum(s).alias(s) for s in SUMS])
+    per_part = ranged.groupBy(*key).agg(*[F.sum(term).alias(s) for s, term in zip(SUMS, _terms())])
     earlier = Window.partitionBy("cell", "sector").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(*key, *[F.coalesce(F.sum(s).over(earlier), F.lit(0).cast(_BIG)).alias("o_" + s)
                                       for s in SUMS])
@@ -145,8 +148,9 @@ def predict_travel_time_batch(rides: DataFrame, grid: Grid = NYC, partitions: in
         offsets = offsets.join(known, ["cell", "sector"], "left").select(
             *key, *[(F.col("o_" + s) + F.coalesce("e_" + s, F.lit(0).cast(_BIG))).alias("o_" + s) for s in SUMS])
     before = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    running = ranged.select("*", *[F.coalesce(F.sum(s).over(before), F.lit(0).cast(_BIG)).alias("w_" + s)
-                                   for s in SUMS]).filter("is_start")
+    grouped = ranged.repartition(*key).select("*", *_terms())
+    running = grouped.select("*", *[F.coalesce(F.sum(s).over(before), F.lit(0).cast(_BIG)).alias("w_" + s)
+                                    for s in SUMS]).filter("is_start")
     joined = running.join(offsets, key)
     total = {s: F.col("o_" + s) + F.col("w_" + s) for s in SUMS}
     predicted = predict_from_sums(total["n"], total["sx"], total["sy"], total["sxx"], total["sxy"], F.col("x"))

@@ -34,7 +34,8 @@ def prediction_writer(out: str, publish: Callable[[DataFrame], None], grid: Grid
             path = f"{out}/predictions/batch={batch_id}"
             predict_travel_time_batch(rides, grid, cached=cached, learned=earlier).write.mode("overwrite").parquet(path)
             publish(spark.read.parquet(path))
-            learned_sums(rides, grid, earlier).write.mode("overwrite").parquet(models[batch_id % 2])
+            trips = cached[-1]  # persisted by the replay, with the terms of every trip
+            learned_sums(trips, earlier).write.mode("overwrite").parquet(models[batch_id % 2])
         finally:
             for df in cached:
                 df.unpersist()

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from kestrel.operators import messages
 from kestrel.operators import prediction as ops
@@ -121,3 +122,19 @@ def test_stream_with_restart_equals_batch(spark, scratch):
         return tuple((v is None, str(v)) for v in r)
     assert sorted(map(tuple, streamed.select(cols).collect()), key=key) == sorted(
         map(tuple, batch.select(cols).collect()), key=key)
+
+
+def test_replay_persists_narrow_trips_that_the_sums_reuse(spark):
+    rides = spark.createDataFrame([made_up_trip(1, False, 10, 1), made_up_trip(1, False, 10, 1), made_up_trip(2, False, 16, 2), made_up_trip(3, True, None, 3), made_up_trip(4, False, None, 3)], RIDE_EVENT)
+    cached = []
+    predictions = ops.predict_travel_time_batch(rides, cached=cached)
+    (trips,) = cached
+    try:
+        assert [r.predicted_minutes for r in predictions.collect()] == [None]  # it begins before any trip ends
+        assert not [f.name for f in trips.schema if isinstance(f.dataType, DecimalType)]
+        sums = ops.learned_sums(trips)
+        again = ops.learned_sums(trips, earlier=sums)
+        assert [int(v) for v in sums.select(ops.SUMS).first()] == [3, 7073, 36, 2 * 1768 ** 2 + 3537 ** 2, 2 * 17680 + 56592]
+        assert [int(v) for v in again.select(ops.SUMS).first()] == [6, 14146, 72, 4 * 1768 ** 2 + 2 * 3537 ** 2, 4 * 17680 + 2 * 56592]
+    finally:
+        trips.unpersist()
