@@ -206,18 +206,25 @@ def merge_ride_events(spark: SparkSession, incoming: DataFrame, target: str) ->
     same input changes nothing.
 
     The table is partitioned by pickup date; events of one key share the pickup time, so
-    only the dates in ``incoming`` are read and rewritten.
+    only the dates in ``incoming`` are read and rewritten.  An event without ride_id or
+    is_start has no key to match, so every merge adds it.
     """
-    new = (incoming.select(*RIDE_COLUMNS).withColumn("start_date", F.to_date("start_time"))
-           .dropDuplicates(RIDE_KEY + ["start_date"]))
-    dates = [row.start_date for row in new.select("start_date").distinct().collect()]  # a few days
+    key = RIDE_KEY + ["start_date"]
+    incoming = incoming.select(*RIDE_COLUMNS).withColumn("start_date", F.to_date("start_time"))
+    merged = incoming.dropDuplicates(key)
     try:
-        table = spark.read.parquet(target).where(F.col("start_date").isin(dates))
-        new = table.join(new, RIDE_KEY + ["start_date"], "left_anti").unionByName(new)
+        table = spark.read.parquet(target)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise  # without a table yet, all events are new
-    (new.hint("rebalance", "start_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        dates = [row.start_date for row in incoming.select("start_date").distinct().collect()]  # a few days
+        stored = table.where(F.col("start_date").isin(dates)).alias("stored")
+        new = merged.withColumn("arrived", F.lit(True)).alias("new")
+        merged = stored.join(new, key, "full").select(*key, *[
+            F.when(F.col("arrived"), F.col(f"new.{c}")).otherwise(F.col(f"stored.{c}")).alias(c)
+            for c in RIDE_COLUMNS if c not in key])
+    (merged.hint("rebalance", "start_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("start_date").parquet(target))
     return spark.read.parquet(target).select(*RIDE_COLUMNS)
 

@@ -1,5 +1,6 @@
 """Streaming jobs stopped and restarted on the same checkpoint equal one batch run."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -121,6 +122,30 @@ def test_merge_replaces_changed_rows(spark, scratch):
     assert multiset(table) == multiset(rides.filter("ride_id % 7 != 0").unionByName(changed))
 
 
+def test_merge_evaluates_incoming_rides_once(spark, scratch):
+    rides = read_table(spark, data_dir("sf0.001"), "ride_events").dropDuplicates(["ride_id", "is_start"])
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(ride_id):
+        seen.add(1)
+        return ride_id
+
+    counted = rides.withColumn("ride_id", F.udf(count, "long")("ride_id"))
+    for merges in (1, 2):
+        merge_ride_events(spark, counted, os.path.join(scratch, "target"))
+        assert seen.value == merges * rides.count()
+
+
+def test_merge_keeps_rides_without_a_key(spark, scratch):
+    # made-up events: one whole, one without a kind and one without a pickup time, each twice
+    day = dt.datetime(2025, 3, 7, 12, tzinfo=dt.timezone.utc)
+    place = (None, -74.0, 40.7, -73.9, 40.8, 1, 7, 8)
+    rides = spark.createDataFrame([(1, True, day, *place), (2, None, day, *place), (3, True, None, *place)] * 2, RIDE_EVENT)
+    for times in (1, 2):
+        table = merge_ride_events(spark, rides, os.path.join(scratch, "target"))
+        assert sorted(r.ride_id for r in table.collect()) == [1] + [2] * times + [3]
+
+
 def test_invalid_send_time_stops_the_mail_stream(spark, scratch):
     source = os.path.join(scratch, "mails")
     # made-up mails: the second one names 30 February
