Ride messages: split the fields instead of matching the line for each

Symptom: popular_places_from_topic spent most of its time decoding, because every use of a decoded field ran the whole line pattern again.
Evidence: Its plan held 81 pattern extractions per message; over 318,477 messages (0.01 GB) it used 4260 CPU seconds a GB, 27 s and 15 s of task time in the two stages that decode.
Fix: One pattern still checks the layout, and the fields are then split at the commas; a line that doesn't match still gives no fields.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1041 -> 777 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4399 -> 3037 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 135 -> 80 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1021 -> 888 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -104,23 +104,24 @@ def ride_fields(text: Column) -> dict[str, Column]:
     Empty fields become null; times become instants; coordinates are parsed
     directly to the nearest FLOAT.  Numbers out of range give null.
     """
-    def group(i: int) -> Column:
-        g = F.regexp_extract(text, RIDE_LINE_PATTERN, i)
-        return F.when(g != "", g)
+    fields = F.split(text, ",", -1)
+
+    def value(i: int) -> Column:
+        return F.get(fields, i)
 
     def instant(i: int) -> Column:
-        ms = group(i).try_cast("bigint")  # null beyond what a timestamp in microseconds can hold
+        ms = value(i).try_cast("bigint")  # null beyond what a timestamp in microseconds can hold
         return F.timestamp_millis(F.when(ms.between(-_MAX_MILLIS, _MAX_MILLIS), ms))
 
     return {
-        "ride_id": group(1).try_cast("bigint"),
-        "is_start": group(2) == F.lit("true"),
-        "start_time": instant(3),
-        "end_time": instant(4),
-        "start_lon": group(5).try_cast("float"),
-        "start_lat": group(6).try_cast("float"),
-        "end_lon": group(7).try_cast("float"),
-        "end_lat": group(8).try_cast("float"),
+        "ride_id": value(0).try_cast("bigint"),
+        "is_start": value(1) == F.lit("true"),
+        "start_time": instant(2),
+        "end_time": instant(3),
+        "start_lon": value(4).try_cast("float"),
+        "start_lat": value(5).try_cast("float"),
+        "end_lon": value(6).try_cast("float"),
+        "end_lat": value(7).try_cast("float"),
     }
 
 

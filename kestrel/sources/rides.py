@@ -19,18 +19,18 @@ def parse_ride_lines(lines: DataFrame, text_col: str = "value", keep: list[str]
     """``keep`` columns, the eight ride columns and ``valid`` for every line.
 
     A line is valid when it has exactly the eight fields of the layout and every
-    number fits its type; a null line is invalid.
+    number fits its type; a null line is invalid.  One match checks the layout, and the
+    fields are split at the commas: matching the line again for each of them is slow.
     """
     text = F.col(text_col)
     fields = codec.ride_fields(text)
     shaped = F.coalesce(text.rlike(codec.RIDE_LINE_PATTERN), F.lit(False))
-    no_end = F.regexp_extract(text, codec.RIDE_LINE_PATTERN, 4) == ""
-    parsed = lines.select(*(keep or []), shaped.alias("_shaped"), no_end.alias("_no_end"),
-                          *[fields[c].alias(c) for c in RIDE_MESSAGE_COLUMNS])
-    fits = (F.col("ride_id").isNotNull() & F.col("start_time").isNotNull()
-            & F.col("start_lon").isNotNull() & F.col("start_lat").isNotNull()
-            & (F.col("end_time").isNotNull() | F.col("_no_end")))
-    return parsed.withColumn("valid", F.coalesce(F.col("_shaped") & fits, F.lit(False))).drop("_shaped", "_no_end")
+    no_end = F.get(F.split(text, ",", -1), 3) == ""
+    fits = (fields["ride_id"].isNotNull() & fields["start_time"].isNotNull()
+            & fields["start_lon"].isNotNull() & fields["start_lat"].isNotNull()
+            & (fields["end_time"].isNotNull() | no_end))
+    return lines.select(*(keep or []), *[F.when(shaped, fields[c]).alias(c) for c in RIDE_MESSAGE_COLUMNS],
+                        F.coalesce(shaped & fits, F.lit(False)).alias("valid"))
 
 
 def read_ride_lines(spark: SparkSession, path: str, streaming: bool = False,

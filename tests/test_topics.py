@@ -1,5 +1,7 @@
 """Topic codecs: ride messages round-trip, malformed messages are quarantined."""
 
+import datetime as dt
+
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -45,6 +47,19 @@ def test_malformed_messages_go_to_quarantine(spark):
     assert ok[0]["start_lon"] == pytest.approx(-73.999, abs=1e-5)
 
 
+def test_fields_are_split_not_matched_one_by_one(spark, capsys):
+    # made-up messages: a valid one, one cut short, an endless ride id, and none
+    values = [b"1,true,1741305600000,,-73.5,40.5,,", b"2,true,1741305600000,,-73.5,40.5,-73.5", b"9" * 20 + b",false,1741305600000,,-73.5,40.5,,", None]
+    parsed = msg.parse_ride_messages(records(spark, values))
+    start = dt.datetime(2025, 3, 7, tzinfo=dt.timezone.utc)
+    found = parsed.select("valid", "ride_id", "is_start", F.col("start_time") == start, "end_time", "start_lon", "start_lat", "end_lon", "end_lat")
+    rest = (True, None, -73.5, 40.5, None, None)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(True, 1, True, *rest), (False, None, False, *rest), (False,) + (None,) * 8, (False,) + (None,) * 8], key=str)
+    msg.decoded_rides(parsed).explain("formatted")
+    assert "regexp_extract" not in capsys.readouterr().out
+
+
 def test_ride_messages_round_trip(spark):
     rides = ride_ops.cleanse_rides(read_table(spark, data_dir("sf0.01"), "ride_events"))
     messages = msg.ride_messages(rides).selectExpr(
